@@ -66,26 +66,28 @@ def harmonize_freddie(df: DataFrame, sentinel_scope: str = "column") -> DataFram
     """
     if sentinel_scope not in ("column", "all"):
         raise ValueError("sentinel_scope must be 'column' or 'all'")
+    present = set(df.columns)
     out = {
-        "channel": recode("channel", L.FREDDIE_CHANNEL_MAP),
         "agency_name": F.lit(L.FREDDIE),
         "originate_year": year_from_month("first_payment_date", L.FIRST_PAYMENT_FORMAT[L.FREDDIE]),
     }
+    if "channel" in present:
+        out["channel"] = recode("channel", L.FREDDIE_CHANNEL_MAP)
     purpose = F.translate(F.col("loan_purpose"), "N", "R")
     string_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     if sentinel_scope == "column":
-        out["loan_purpose"] = sentinels_to_unknown(purpose, L.FREDDIE_UNKNOWN_CODES)
         for c in L.FREDDIE_UNKNOWN_COLUMNS:
-            if c != "loan_purpose":
-                out[c] = sentinels_to_unknown(c, L.FREDDIE_UNKNOWN_CODES)
+            if c in present:
+                out[c] = sentinels_to_unknown(purpose if c == "loan_purpose" else F.col(c), L.FREDDIE_UNKNOWN_CODES)
         for c, sentinels in L.FREDDIE_NULL_SENTINELS.items():
-            out[c] = sentinels_to_null(c, sentinels)
-        out["number_of_borrowers"] = normalize_freddie_borrowers(out["number_of_borrowers"])
+            if c in present:
+                out[c] = sentinels_to_null(c, sentinels)
     else:
         for c in string_cols:
             base = out.get(c, purpose if c == "loan_purpose" else F.col(c))
             out[c] = sentinels_to_null(sentinels_to_unknown(base, L.FREDDIE_UNKNOWN_CODES),
                                        L.ALL_COLUMN_NULL_SENTINELS)
+    if "number_of_borrowers" in present:
         out["number_of_borrowers"] = normalize_freddie_borrowers(out["number_of_borrowers"])
     return df.withColumns(out)
 

@@ -77,3 +77,13 @@ def integrate_loan_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = LoanFeeds.from_tables(spark, tables_dir)
     path = storage.work_dir(spark, "integrated_loans")
     return write_integrated(integrate(feeds), path)
+
+
+def _integrated_sql() -> str:
+    from lienspark.plans import sqltext
+
+    return sqltext.integrated()
+
+
+# The labelled loan table: both loan feeds harmonised, typed and labelled per agency.
+INTEGRATED_LOANS_SQL = _integrated_sql()
