@@ -176,7 +176,7 @@ def tune_random_forest(spark: SparkSession, tables_dir: str, grid: dict | None =
     """Mean 5-fold ROC area of every forest setting on the training side; the best is refitted and saved."""
     train, _ = _split_labelled(spark, tables_dir)
     encoding = fit_encoding(train)
-    encoded = encoding.transform(train).withColumn("fold", fold_column()).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = M.right_sized(encoding.transform(train).withColumn("fold", fold_column()))
     cv = M.tune_forest(encoded, grid=grid)
     from pyspark.ml import PipelineModel
 
@@ -202,7 +202,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, grid: dict | None =
     train, test = _split_labelled(spark, tables_dir)
     balanced = undersample(train).persist(StorageLevel.MEMORY_AND_DISK)
     encoding = fit_encoding(balanced)
-    train_enc = encoding.transform(balanced).withColumn("fold", fold_column()).persist(StorageLevel.MEMORY_AND_DISK)
+    train_enc = M.right_sized(encoding.transform(balanced).withColumn("fold", fold_column()))
     test_enc = encoding.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
     out_dir = storage.work_dir(spark, "train_and_evaluate")
     svm = M.linear_svm().fit(train_enc)
