@@ -24,20 +24,20 @@ def _col(c: str | Column) -> Column:
 
 
 def read_number(c: str | Column) -> Column:
-    """Text -> finite double, or NULL when the text is not a decimal number."""
-    text = F.regexp_extract(_col(c), NUMBER_PATTERN, 1)
-    value = text.try_cast("double")
-    finite = (F.abs(value) <= F.lit(1.7976931348623157e308))
-    return F.when(finite, value)
+    """Text -> double, or NULL when the text is not a decimal number (an overflow reads as infinite)."""
+    return F.regexp_extract(_col(c), NUMBER_PATTERN, 1).try_cast("double")
 
 
 def read_double(c: str | Column) -> Column:
-    """Text -> double (see :func:`read_number`)."""
-    return read_number(c)
+    """Text -> finite double, or NULL (see :func:`read_number`)."""
+    value = read_number(c)
+    return F.when(F.abs(value) <= F.lit(1.7976931348623157e308), value)
 
 
 def read_int(c: str | Column) -> Column:
-    """Text -> int, truncated toward zero; NULL when unreadable or out of the int range."""
-    value = read_number(c)
-    in_range = (value > F.lit(INT_MIN - 1.0)) & (value < F.lit(INT_MAX + 1.0))
-    return F.when(in_range, value.cast("int"))
+    """Text -> int, truncated toward zero; NULL when unreadable or out of the int range.
+
+    ``try_cast`` from double to int truncates toward zero and gives NULL on
+    overflow (infinite and NaN included), so the text is parsed only once.
+    """
+    return read_number(c).try_cast("int")

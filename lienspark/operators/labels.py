@@ -25,9 +25,10 @@ def is_default_event(threshold: int = L.DELINQUENCY_THRESHOLD,
                      codes: Sequence[str] = tuple(L.DEFAULT_ZERO_BALANCE_CODES)) -> Column:
     """Boolean column, never NULL: the row is a default event."""
     delinquency = F.col("cur_delinquency")
-    cond = (F.coalesce(read_int(delinquency) >= threshold, F.lit(False))
+    # Exact code matches first: they are cheap and short-circuit the number read.
+    cond = (F.coalesce(F.col("zero_balance_code").isin(list(codes)), F.lit(False))
             | F.coalesce(delinquency == F.lit(L.REO_CODE), F.lit(False))
-            | F.coalesce(F.col("zero_balance_code").isin(list(codes)), F.lit(False)))
+            | F.coalesce(read_int(delinquency) >= threshold, F.lit(False)))
     return cond
 
 

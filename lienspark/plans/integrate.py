@@ -54,15 +54,15 @@ def integrate(feeds: LoanFeeds, sentinel_scope: str = "column", threshold: int =
     return labelled.select(*L.INTEGRATED_COLUMNS)
 
 
-def write_integrated(df: DataFrame, path: str, files_per_partition: int = 4) -> DataFrame:
+def write_integrated(df: DataFrame, path: str) -> DataFrame:
     """Store the labelled table as Parquet partitioned by agency and year, then read it back.
 
-    Rows are spread over ``files_per_partition`` writers per (agency, year) by
-    a hash of the loan id, so a large year never lands in one task and a
-    small one does not scatter into a file per upstream task.
+    The ``rebalance`` hint lets adaptive execution size the write tasks from
+    runtime statistics: a large (agency, year) is split over several tasks
+    (and files) instead of landing in one, and small ones are merged so they
+    do not scatter into a file per upstream task.
     """
-    salt = F.pmod(F.xxhash64("loan_seq_no"), F.lit(files_per_partition))
-    (df.repartition("agency_name", "originate_year", salt)
+    (df.hint("rebalance", "agency_name", "originate_year")
        .write.mode("errorifexists").partitionBy("agency_name", "originate_year").parquet(path))
     return read_integrated(df.sparkSession, path)
 
