@@ -206,7 +206,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, grid: dict | None =
     test_enc = encoding.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
     out_dir = storage.work_dir(spark, "train_and_evaluate")
     svm = M.linear_svm().fit(train_enc)
-    save_model(svm, f"{out_dir}/linear_svm")
+    save_model(PipelineModel(stages=list(encoding.stages) + [svm]), f"{out_dir}/linear_svm")
     cv = M.tune_forest(train_enc, grid=grid)
     save_model(PipelineModel(stages=list(encoding.stages) + [cv.bestModel]), f"{out_dir}/random_forest")
     results = []

@@ -7,9 +7,9 @@ Layout under ``base``:
 * ``merges/month=M`` the ids a later month turns to 'Y', one committed folder per merged month
 
 Each merge is an upsert by key that only ever sets 'Y': it writes the
-month's defaulted ids to its own folder (overwriting on a rerun, so
-repeating a merge changes nothing), and the folder's commit marker records
-the month as merged, so a restarted run skips it.  A merge touches only its
+month's defaulted ids to its own folder (a rerun adds an identical attempt,
+so repeating a merge changes nothing), and the commit marker of an attempt
+records the month as merged, so a restarted run skips it.  A merge touches only its
 month's rows; the current table is the initial labels with every merged id
 set to 'Y', folded with one left join when read.
 """
@@ -43,7 +43,7 @@ def _merge_month(cutoff: int, last_month: int):
 def merged_months(spark: SparkSession, base: str) -> list[int]:
     root = f"{base}/merges"
     return sorted(int(n.split("=")[1]) for n in storage.list_names(spark, root)
-                  if n.startswith("month=") and storage.exists(spark, f"{root}/{n}/_SUCCESS"))
+                  if n.startswith("month=") and storage.committed_attempt(spark, f"{root}/{n}"))
 
 
 def run_label_merges(spark: SparkSession, tables_dir: str, base: str, cutoff: int = 201012) -> None:
@@ -80,13 +80,13 @@ def run_label_merges(spark: SparkSession, tables_dir: str, base: str, cutoff: in
 def merge_month(spark: SparkSession, base: str, events: DataFrame, month: int) -> None:
     """Upsert one month: write the ids it turns to 'Y' as that month's committed merge."""
     ids = events.filter(F.col("merge_month") == month).select(*KEY).distinct()
-    ids.write.mode("overwrite").parquet(f"{base}/merges/month={month}")
+    storage.write_attempt(ids, f"{base}/merges/month={month}")
 
 
 def current_labels(spark: SparkSession, base: str) -> DataFrame:
     """The label table with every committed merge applied."""
     labels = storage.read_versioned(spark, f"{base}/labels", LABELS_SCHEMA)
-    paths = [f"{base}/merges/month={m}" for m in merged_months(spark, base)]
+    paths = [storage.committed_attempt(spark, f"{base}/merges/month={m}") for m in merged_months(spark, base)]
     if not paths:
         return labels
     merged = (spark.read.schema("agency_name string, loan_seq_no string").parquet(*paths)

@@ -1,18 +1,51 @@
-"""Saving and loading fitted pipelines (encoding + classifier as one folder)."""
+"""Saving and loading fitted pipelines (encoding + classifier as one folder).
+
+A model location holds versions: each save writes a new version folder and
+then a commit marker, and loading takes the newest committed version.  A
+save that is interrupted leaves no marker and is never loaded; an earlier
+model is superseded only when the caller asks for it, and nothing is
+deleted.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from lienspark.sources import storage
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def _spark() -> SparkSession:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        raise RuntimeError("no active Spark session")
+    return spark
+
+
+def current_model_path(location: str) -> str | None:
+    spark = _spark()
+    versions = [f"{location.rstrip('/')}/{n}" for n in storage.list_names(spark, location)
+                if n.startswith(storage.VERSION_PREFIX)]
+    committed = [v for v in versions if storage.exists(spark, f"{v}/{COMMIT_MARKER}")]
+    return committed[-1] if committed else None
 
 
-def save_model(model, path: str, overwrite: bool = False) -> str:
-    """Save a fitted model; an existing folder is replaced only with ``overwrite=True``."""
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
-    return path
+def save_model(model, location: str, overwrite: bool = False) -> str:
+    """Save a fitted model at ``location``; a model already there is superseded only with ``overwrite=True``."""
+    spark = _spark()
+    if current_model_path(location) is not None and not overwrite:
+        raise FileExistsError(f"a model is already saved at {location}")
+    path = storage.new_version_path(location)
+    model.write().save(path)
+    storage.write_text(spark, f"{path}/{COMMIT_MARKER}", "")
+    return location
 
 
-def load_model(path: str) -> PipelineModel:
+def load_model(location: str) -> PipelineModel:
+    """Load the newest committed pipeline saved at ``location``."""
+    path = current_model_path(location)
+    if path is None:
+        raise FileNotFoundError(f"no committed model at {location}")
     return PipelineModel.load(path)

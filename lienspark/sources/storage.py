@@ -70,7 +70,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a hidden temporary file, then rename it into place."""
+    """Write a new small text file atomically: a hidden temporary file renamed into place.
+
+    An existing file is never replaced.
+    """
     fs, p = _fs_and_path(spark, path)
     jvm = _jvm(spark)
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_tmp-{uuid.uuid4().hex}")
@@ -79,10 +82,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not commit {path}")
+    if fs.exists(p) or not fs.rename(tmp, p):
+        raise FileExistsError(f"could not commit {path}: it already exists")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -141,3 +142,25 @@ def read_versioned(spark: SparkSession, base: str, schema=None, fmt: str = "parq
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+ATTEMPT_PREFIX = "attempt="
+
+
+def write_attempt(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new attempt under ``folder``; a rerun adds an attempt instead of replacing one."""
+    path = f"{folder.rstrip('/')}/{ATTEMPT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first attempt under ``folder`` that Spark committed, or None.
+
+    Attempts of the same unit of work hold the same rows, so any committed
+    one is the unit's result; uncommitted ones are ignored.
+    """
+    for name in list_names(spark, folder):
+        if name.startswith(ATTEMPT_PREFIX) and exists(spark, f"{folder.rstrip('/')}/{name}/_SUCCESS"):
+            return f"{folder.rstrip('/')}/{name}"
+    return None

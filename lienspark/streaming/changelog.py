@@ -1,12 +1,12 @@
 """Idempotent per-batch change logs written from ``foreachBatch``.
 
 A streaming aggregation in update mode emits, per micro-batch, the new
-values of the keys that changed.  Each batch is written to its own folder
-``batch_id=N`` with overwrite, so a batch replayed after a restart replaces
-its earlier (possibly partial) output instead of adding to it.  Readers
-take only folders Spark committed (with a ``_SUCCESS`` marker) and fold the
-log into the current table; because the aggregates only grow, folding is a
-``max`` per key.
+values of the keys that changed.  Each batch is written under its own
+folder ``batch_id=N`` as a new attempt; a batch replayed after a restart
+adds another attempt with the same rows.  Readers take one committed
+attempt per batch (Spark's ``_SUCCESS`` marker) and fold the log into the
+current table; because the aggregates only grow, folding is a ``max`` per
+key.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from lienspark.sources import storage
 
 
 def write_batch(batch: DataFrame, base: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{base.rstrip('/')}/batch_id={int(batch_id):012d}")
+    storage.write_attempt(batch, f"{base.rstrip('/')}/batch_id={int(batch_id):012d}")
 
 
 def committed_batches(spark: SparkSession, base: str) -> list[str]:
     base = base.rstrip("/")
-    return [f"{base}/{n}" for n in storage.list_names(spark, base)
-            if n.startswith("batch_id=") and storage.exists(spark, f"{base}/{n}/_SUCCESS")]
+    paths = [storage.committed_attempt(spark, f"{base}/{n}")
+             for n in storage.list_names(spark, base) if n.startswith("batch_id=")]
+    return [p for p in paths if p]
 
 
 def read_log(spark: SparkSession, base: str, schema: str) -> DataFrame:
