@@ -71,15 +71,24 @@ def run_label_merges(spark: SparkSession, tables_dir: str, base: str, cutoff: in
         storage.write_versioned(initial, f"{base}/labels")
     todo = [int(m) for m in storage.read_text(spark, f"{base}/months.txt").split(",") if m]
     done = set(merged_months(spark, base))
+    # Months with event rows, from the staged partition values (one small aggregate).
+    with_events = {r[0] for r in events.select("merge_month").distinct().collect()}
     for month in todo:
         if month in done:
             continue
-        merge_month(spark, base, events, month)
+        if month in with_events:
+            merge_month(spark, base, events, month)
+        else:
+            storage.commit_empty_attempt(spark, f"{base}/merges/month={month}")
 
 
 def merge_month(spark: SparkSession, base: str, events: DataFrame, month: int) -> None:
-    """Upsert one month: write the ids it turns to 'Y' as that month's committed merge."""
-    ids = events.filter(F.col("merge_month") == month).select(*KEY).distinct()
+    """Upsert one month: write the ids it turns to 'Y' as that month's committed merge.
+
+    Staged events are distinct per month, so a merge is one pruned scan of
+    the month's partition and a write, with no shuffle.
+    """
+    ids = events.filter(F.col("merge_month") == month).select(*KEY)
     storage.write_attempt(ids, f"{base}/merges/month={month}")
 
 

@@ -154,6 +154,13 @@ def write_attempt(df: DataFrame, folder: str) -> str:
     return path
 
 
+def commit_empty_attempt(spark: SparkSession, folder: str) -> str:
+    """Record a unit of work that produced no rows: a new attempt holding only a commit marker."""
+    path = f"{folder.rstrip('/')}/{ATTEMPT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    write_text(spark, f"{path}/_SUCCESS", "")
+    return path
+
+
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first attempt under ``folder`` that Spark committed, or None.
 

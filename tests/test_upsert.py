@@ -20,11 +20,6 @@ def test_upsert_resumes_and_repeats_without_change(spark, sf0001):
     again = U.upsert_loan_labels(spark, sf0001, base)
     assert sorted(again.collect()) == before
     assert_same_rows(again, duckdb_views(sf0001), U.UPSERT_LOAN_LABELS_SQL)
-
-
-def test_initial_labels_only_grow(spark, sf0001):
-    base = storage.work_dir(spark, "labels-grow")
-    U.upsert_loan_labels(spark, sf0001, base)
     initial = storage.read_versioned(spark, f"{base}/labels", U.LABELS_SCHEMA)
     final = U.current_labels(spark, base)
     joined = initial.alias("a").join(final.alias("b"), ["agency_name", "loan_seq_no"])
