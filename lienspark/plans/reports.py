@@ -169,3 +169,100 @@ def _null_profile_sql() -> str:
 
 # NULL count of every column of every raw feed.
 NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def default_rate_by_channel_purpose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default rate per origination channel and loan purpose, both agencies together (harmonised codes)."""
+    loans = integrate(LoanFeeds.from_tables(spark, tables_dir))
+    return default_rate_by(loans, ["channel", "loan_purpose"])
+
+
+def default_curves_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative share of each vintage's loans that have defaulted, by months since first payment.
+
+    A vintage is (agency_name, originate_year); each distinct loan id of the
+    loan feed counts once.  A loan defaults in the month of its first default
+    event; ``months_since_first_payment`` is that month minus its first
+    payment month.  One row per vintage and month in which loans first
+    default, with the running total.  Work is grouped per loan first and
+    per (vintage, month) second, so the running total runs over a few
+    hundred rows per vintage.
+    """
+    from pyspark.sql import Window
+
+    from lienspark.functions import month_key
+    from lienspark.operators.labels import is_default_event
+
+    feeds = LoanFeeds.from_tables(spark, tables_dir)
+    parts = []
+    for agency in (L.FANNIE, L.FREDDIE):
+        first_payment = month_key("first_payment_date", L.FIRST_PAYMENT_FORMAT[agency])
+        parts.append(feeds.loans(agency).select(F.lit(agency).alias("agency_name"), "loan_seq_no",
+                                                first_payment.alias("fp_month")))
+    loans = (parts[0].unionByName(parts[1])
+             .groupBy("agency_name", "loan_seq_no").agg(F.min("fp_month").alias("fp_month"))
+             .withColumn("originate_year", (F.col("fp_month") / 100).cast("int")))
+    report = F.coalesce(*[F.when(F.col("agency_name") == a, month_key("report_period", L.REPORT_PERIOD_FORMAT[a]))
+                          for a in (L.FANNIE, L.FREDDIE)])
+    first_event = (feeds.tagged_performance().filter(is_default_event())
+                   .groupBy("agency_name", "loan_seq_no").agg(F.min(report).alias("ev_month")))
+
+    def months(m):
+        return (F.col(m) / 100).cast("int") * 12 + F.col(m) % 100
+
+    dated = (loans.join(first_event, on=["agency_name", "loan_seq_no"], how="left")
+             .withColumn("months_since_first_payment", months("ev_month") - months("fp_month")))
+    sizes = dated.groupBy("agency_name", "originate_year").agg(F.count(F.lit(1)).alias("loans"))
+    new = (dated.filter(F.col("months_since_first_payment").isNotNull())
+           .groupBy("agency_name", "originate_year", "months_since_first_payment")
+           .agg(F.count(F.lit(1)).alias("new_defaults")))
+    running = Window.partitionBy("agency_name", "originate_year").orderBy("months_since_first_payment") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    curve = new.withColumn("defaulted", F.sum("new_defaults").over(running))
+    return (curve.join(sizes, on=["agency_name", "originate_year"], how="inner")
+            .select("agency_name", "originate_year", F.col("months_since_first_payment").cast("int"),
+                    "loans", "new_defaults", "defaulted",
+                    (F.col("defaulted") / F.col("loans")).alias("cumulative_default_rate")))
+
+
+# Loans, defaults and default rate per channel and loan purpose (harmonised codes).
+DEFAULT_RATE_BY_CHANNEL_PURPOSE_SQL = (
+    f"SELECT channel, loan_purpose, CAST(count(*) AS BIGINT) AS loans, "
+    f"CAST(count(*) FILTER (WHERE serious_delinquency = 'Y') AS BIGINT) AS defaults, "
+    f"count(*) FILTER (WHERE serious_delinquency = 'Y') / count(*) AS default_rate "
+    f"FROM ({sqltext.integrated()}) GROUP BY channel, loan_purpose"
+)
+
+
+def _month_sql(expr: str, fmt: str) -> str:
+    if fmt == "MM/yyyy":
+        return (f"(CASE WHEN regexp_matches({expr}, '^(0[1-9]|1[0-2])/[0-9]{{4}}$') "
+                f"THEN CAST(substr({expr}, 4, 4) AS INTEGER) * 100 + CAST(substr({expr}, 1, 2) AS INTEGER) END)")
+    if fmt == "MM/01/yyyy":
+        return (f"(CASE WHEN regexp_matches({expr}, '^(0[1-9]|1[0-2])/01/[0-9]{{4}}$') "
+                f"THEN CAST(substr({expr}, 7, 4) AS INTEGER) * 100 + CAST(substr({expr}, 1, 2) AS INTEGER) END)")
+    return (f"(CASE WHEN regexp_matches({expr}, '^[0-9]{{4}}(0[1-9]|1[0-2])$') "
+            f"THEN CAST(substr({expr}, 1, 4) AS INTEGER) * 100 + CAST(substr({expr}, 5, 2) AS INTEGER) END)")
+
+
+# Cumulative defaults per vintage by months since first payment.
+DEFAULT_CURVES_BY_VINTAGE_SQL = (
+    f"WITH l AS (SELECT agency_name, loan_seq_no, min(fp) AS fp FROM ("
+    f"SELECT 'fannie' AS agency_name, loan_seq_no, {_month_sql('first_payment_date', 'MM/yyyy')} AS fp FROM fannie_acquisition "
+    f"UNION ALL SELECT 'freddie', loan_seq_no, {_month_sql('first_payment_date', 'yyyyMM')} FROM freddie_origination) "
+    f"GROUP BY 1, 2), "
+    f"e AS (SELECT agency_name, loan_seq_no, min(m) AS ev FROM ("
+    f"SELECT 'fannie' AS agency_name, loan_seq_no, {_month_sql('report_period', 'MM/01/yyyy')} AS m FROM fannie_performance WHERE {sqltext.default_event()} "
+    f"UNION ALL SELECT 'freddie', loan_seq_no, {_month_sql('report_period', 'yyyyMM')} FROM freddie_performance WHERE {sqltext.default_event()}) "
+    f"GROUP BY 1, 2), "
+    f"d AS (SELECT l.agency_name, CAST(l.fp // 100 AS INTEGER) AS originate_year, "
+    f"CAST((e.ev // 100) * 12 + e.ev % 100 - ((l.fp // 100) * 12 + l.fp % 100) AS INTEGER) AS months_since_first_payment "
+    f"FROM l LEFT JOIN e ON l.agency_name = e.agency_name AND l.loan_seq_no = e.loan_seq_no), "
+    f"s AS (SELECT agency_name, originate_year, CAST(count(*) AS BIGINT) AS loans FROM d GROUP BY 1, 2), "
+    f"n AS (SELECT agency_name, originate_year, months_since_first_payment, CAST(count(*) AS BIGINT) AS new_defaults "
+    f"FROM d WHERE months_since_first_payment IS NOT NULL GROUP BY 1, 2, 3), "
+    f"c AS (SELECT *, CAST(sum(new_defaults) OVER (PARTITION BY agency_name, originate_year ORDER BY months_since_first_payment) AS BIGINT) AS defaulted FROM n) "
+    f"SELECT c.agency_name, c.originate_year, c.months_since_first_payment, s.loans, c.new_defaults, c.defaulted, "
+    f"c.defaulted / s.loans AS cumulative_default_rate FROM c JOIN s ON c.agency_name = s.agency_name "
+    f"AND c.originate_year IS NOT DISTINCT FROM s.originate_year"
+)

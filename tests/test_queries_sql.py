@@ -23,6 +23,8 @@ CASES = [
     (R.duplicate_loan_records, R.DUPLICATE_LOAN_RECORDS_SQL),
     (R.unmatched_loans, R.UNMATCHED_LOANS_SQL),
     (R.null_profile_of_feeds, R.NULL_PROFILE_SQL),
+    (R.default_rate_by_channel_purpose, R.DEFAULT_RATE_BY_CHANNEL_PURPOSE_SQL),
+    (R.default_curves_by_vintage, R.DEFAULT_CURVES_BY_VINTAGE_SQL),
     (H.harmonize_fannie_feed, H.HARMONIZE_FANNIE_SQL),
     (H.harmonize_freddie_feed, H.HARMONIZE_FREDDIE_SQL),
     (H.cast_loan_columns, H.CAST_COLUMNS_SQL),
