@@ -8,6 +8,7 @@ from lienspark.functions.codes import (
     bucket_borrowers,
     decode_prediction,
     normalize_freddie_borrowers,
+    normalize_purpose,
     recode,
     replace_spaces,
     sentinels_to_null,
@@ -19,7 +20,7 @@ from lienspark.functions.hashing import uniform
 from lienspark.functions.numbers import read_double, read_int, read_number
 
 __all__ = [
-    "bucket_borrowers", "decode_prediction", "normalize_freddie_borrowers", "recode",
+    "bucket_borrowers", "decode_prediction", "normalize_freddie_borrowers", "normalize_purpose", "recode",
     "replace_spaces", "sentinels_to_null", "sentinels_to_unknown", "slice_text",
     "month_key", "year_from_month", "uniform", "read_double", "read_int", "read_number",
 ]

@@ -48,6 +48,11 @@ def normalize_freddie_borrowers(c: str | Column) -> Column:
     return F.regexp_replace(col, "U", "1")
 
 
+def normalize_purpose(c: str | Column) -> Column:
+    """Freddie purpose coding: every 'N' (no-cash-out refinance) becomes 'R' (refinance)."""
+    return F.translate(_col(c), "N", "R")
+
+
 def replace_spaces(c: str | Column) -> Column:
     """Every space character (U+0020) becomes '_'; length and other characters are unchanged."""
     return F.translate(_col(c), " ", "_")

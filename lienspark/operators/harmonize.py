@@ -17,6 +17,7 @@ from lienspark import layouts as L
 from lienspark.functions import (
     bucket_borrowers,
     normalize_freddie_borrowers,
+    normalize_purpose,
     read_double,
     read_int,
     recode,
@@ -73,7 +74,7 @@ def harmonize_freddie(df: DataFrame, sentinel_scope: str = "column") -> DataFram
     }
     if "channel" in present:
         out["channel"] = recode("channel", L.FREDDIE_CHANNEL_MAP)
-    purpose = F.translate(F.col("loan_purpose"), "N", "R")
+    purpose = normalize_purpose("loan_purpose")
     string_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     if sentinel_scope == "column":
         for c in L.FREDDIE_UNKNOWN_COLUMNS:

@@ -70,6 +70,7 @@ def train_from_export(spark: SparkSession, export_path: str, seed: int = 42) ->
     model = M.fit_pipeline(train, M.random_forest(seed=seed), with_agency=False)
     save_model(model, storage.work_dir(spark, "export_forest"))
     q = model_quality(M.scored(model, test, "probability"), "score")
+    train.unpersist()
     return spark.createDataFrame(
         [(q["area_under_roc"], q["area_under_pr"], q["accuracy"], q["f1"], q["weighted_f1"], q["test_rows"])],
         "area_under_roc double, area_under_pr double, accuracy double, f1 double, weighted_f1 double, test_rows bigint")

@@ -103,6 +103,12 @@ def _split_labelled(spark: SparkSession, tables_dir: str):
     return train.persist(StorageLevel.MEMORY_AND_DISK), test
 
 
+def _release(*frames: DataFrame) -> None:
+    """Drop cached copies once a job's results no longer need them."""
+    for df in frames:
+        df.unpersist()
+
+
 def _predictions(model, test: DataFrame, kind: str, score_name: str) -> DataFrame:
     out = M.scored(model, test, kind)
     return out.select("loan_seq_no", "agency_name", "label", F.col("score").alias(score_name), "prediction")
@@ -115,6 +121,7 @@ def forest_predictions(spark: SparkSession, tables_dir: str, with_agency: bool =
     """
     train, test = _split_labelled(spark, tables_dir)
     model = M.fit_pipeline(train, M.random_forest(), with_agency)
+    _release(train)
     save_model(model, storage.work_dir(spark, "random_forest"))
     return _predictions(model, test, "probability", "probability")
 
@@ -123,6 +130,7 @@ def svm_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear SVM fitted on the training side; signed margin and prediction for the test side."""
     train, test = _split_labelled(spark, tables_dir)
     model = M.fit_pipeline(with_class_weights(train), M.linear_svm(weight_col="class_weight"))
+    _release(train)
     save_model(model, storage.work_dir(spark, "linear_svm"))
     return _predictions(model, test, "margin", "raw_score")
 
@@ -131,6 +139,7 @@ def logistic_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression fitted on the training side; probability and prediction for the test side."""
     train, test = _split_labelled(spark, tables_dir)
     model = M.fit_pipeline(train, M.logistic_regression())
+    _release(train)
     return _predictions(model, test, "probability", "probability")
 
 
@@ -138,6 +147,7 @@ def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFram
     """Importance of every encoded feature slot in the fitted 100-tree forest."""
     train, _ = _split_labelled(spark, tables_dir)
     model = M.fit_pipeline(train, M.random_forest())
+    _release(train)
     rows = M.forest_importances(model)
     return spark.createDataFrame(rows, "position int, feature string, importance double")
 
@@ -157,6 +167,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         scored = _score_encoded(model, test_enc, kind)
         q = model_quality(scored, "score")
         results.append((name, *[q[c] for c in QUALITY_COLUMNS], q["test_rows"]))
+    _release(train, test, train_enc, test_enc)
     return spark.createDataFrame(results, "model string, area_under_roc double, area_under_pr double, "
                                           "accuracy double, f1 double, weighted_f1 double, test_rows bigint")
 
@@ -181,6 +192,7 @@ def tune_random_forest(spark: SparkSession, tables_dir: str, grid: dict | None =
     from pyspark.ml import PipelineModel
 
     save_model(PipelineModel(stages=list(encoding.stages) + [cv.bestModel]), storage.work_dir(spark, "tuned_forest"))
+    _release(train, encoded)
     rows = []
     best = max(range(len(cv.avgMetrics)), key=lambda i: cv.avgMetrics[i])
     for i, (params, metric) in enumerate(zip(cv.getEstimatorParamMaps(), cv.avgMetrics)):
@@ -213,6 +225,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, grid: dict | None =
     for name, model, kind in (("linear_svm", svm, "margin"), ("random_forest", cv.bestModel, "probability")):
         q = model_quality(_score_encoded(model, test_enc, kind), "score")
         results.append((name, *[q[c] for c in QUALITY_COLUMNS]))
+    _release(train, balanced, train_enc, test_enc)
     return spark.createDataFrame(results, "model string, area_under_roc double, area_under_pr double, "
                                           "accuracy double, f1 double, weighted_f1 double")
 

@@ -28,17 +28,19 @@ def _materialized(spark: SparkSession, path: str, build) -> DataFrame:
     return storage.read_versioned(spark, path)
 
 
-def stream_default_labels(spark: SparkSession, tables_dir: str, landing_dirs: dict[str, str], base: str) -> DataFrame:
+def stream_default_labels(spark: SparkSession, tables_dir: str, landing_dirs: dict[str, str], base: str,
+                          partitions: int | None = None) -> DataFrame:
     """Per-loan default labels from streamed performance rows (landing folder per agency)."""
     feeds = LoanFeeds.from_tables(spark, tables_dir)
     loan_ids = _materialized(spark, f"{base}/loan_ids",
                              lambda: feeds.tagged_loans(["loan_seq_no"]).distinct())
     labels.run_default_labels(spark, performance_stream(spark, landing_dirs), loan_ids,
-                              f"{base}/table", f"{base}/checkpoint")
+                              f"{base}/table", f"{base}/checkpoint", partitions)
     return labels.current_labels(spark, f"{base}/table")
 
 
-def stream_default_rates(spark: SparkSession, tables_dir: str, landing_dirs: dict[str, str], base: str) -> DataFrame:
+def stream_default_rates(spark: SparkSession, tables_dir: str, landing_dirs: dict[str, str], base: str,
+                         partitions: int | None = None) -> DataFrame:
     """Agency-by-year default rates kept current from streamed performance rows."""
     feeds = LoanFeeds.from_tables(spark, tables_dir)
     loan_rows = _materialized(
@@ -46,23 +48,25 @@ def stream_default_rates(spark: SparkSession, tables_dir: str, landing_dirs: dic
         lambda: harmonized_loans(feeds).groupBy("agency_name", "loan_seq_no", "originate_year")
                                        .agg(F.count(F.lit(1)).alias("rows")))
     labels.run_default_rates(spark, performance_stream(spark, landing_dirs), loan_rows,
-                             f"{base}/table", f"{base}/checkpoint")
+                             f"{base}/table", f"{base}/checkpoint", partitions)
     return labels.current_rates(spark, loan_rows, f"{base}/table")
 
 
-def stream_request_counts(spark: SparkSession, landing_dir: str, base: str) -> DataFrame:
+def stream_request_counts(spark: SparkSession, landing_dir: str, base: str,
+                          partitions: int | None = None) -> DataFrame:
     """Hourly request counts from streamed scoring requests."""
     stream = parquet_stream(spark, landing_dir, REQUEST_SCHEMA)
-    requests.run_request_counts(spark, stream, f"{base}/table", f"{base}/checkpoint")
+    requests.run_request_counts(spark, stream, f"{base}/table", f"{base}/checkpoint", partitions=partitions)
     return requests.current_request_counts(spark, f"{base}/table")
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str, landing_dir: str, base: str,
-                          model_path: str | None = None) -> DataFrame:
+                          model_path: str | None = None, partitions: int | None = None) -> DataFrame:
     """One answer per streamed scoring request, from verdicts scored once with the saved model."""
     from lienspark.plans.scoring import scored_applicants
 
     verdicts = _materialized(spark, f"{base}/verdicts",
                              lambda: requests.applicant_verdicts(scored_applicants(spark, tables_dir, model_path)))
     stream = parquet_stream(spark, landing_dir, REQUEST_SCHEMA)
-    return requests.run_request_scoring(spark, stream, verdicts, f"{base}/answers", f"{base}/checkpoint")
+    return requests.run_request_scoring(spark, stream, verdicts, f"{base}/answers", f"{base}/checkpoint",
+                                        partitions=partitions)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from lienspark import layouts as L
 from lienspark.operators.labels import is_default_event
 from lienspark.streaming import changelog
+from lienspark.streaming.settings import state_partitions
 
 LABEL_LOG_SCHEMA = "agency_name string, loan_seq_no string, event_rows bigint, has_loan boolean"
 
 
 def run_default_labels(spark: SparkSession, performance: DataFrame, loan_ids: DataFrame, table_dir: str,
-                       checkpoint_dir: str) -> None:
+                       checkpoint_dir: str, partitions: int | None = None) -> None:
     """Run the label stream until the available input is processed.
 
     ``performance`` is a streaming DataFrame of tagged performance rows;
@@ -32,11 +33,12 @@ def run_default_labels(spark: SparkSession, performance: DataFrame, loan_ids: Da
                         .withColumn("has_loan", F.coalesce(F.col("has_loan"), F.lit(False))))
         changelog.write_batch(flagged, f"{table_dir}/log", batch_id)
 
-    query = (counts.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(write)
-             .trigger(availableNow=True)
-             .start())
+    with state_partitions(spark, partitions):
+        query = (counts.writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint_dir)
+                 .foreachBatch(write)
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
 
 
@@ -54,7 +56,7 @@ RATE_LOG_SCHEMA = "agency_name string, originate_year int, defaults bigint"
 
 
 def run_default_rates(spark: SparkSession, performance: DataFrame, loan_rows: DataFrame, table_dir: str,
-                      checkpoint_dir: str) -> None:
+                      checkpoint_dir: str, partitions: int | None = None) -> None:
     """Run the default-rate stream until the available input is processed.
 
     ``loan_rows`` is a static DataFrame with one row per (agency_name,
@@ -73,11 +75,12 @@ def run_default_rates(spark: SparkSession, performance: DataFrame, loan_rows: Da
                            .agg(F.sum("rows").alias("defaults")))
         changelog.write_batch(increments, f"{table_dir}/log", batch_id)
 
-    query = (newly_defaulted.writeStream.outputMode("append")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(write)
-             .trigger(availableNow=True)
-             .start())
+    with state_partitions(spark, partitions):
+        query = (newly_defaulted.writeStream.outputMode("append")
+                 .option("checkpointLocation", checkpoint_dir)
+                 .foreachBatch(write)
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
 
 

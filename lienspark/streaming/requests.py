@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienspark.streaming import changelog
+from lienspark.streaming.settings import state_partitions
 
 COUNT_LOG_SCHEMA = "window_start timestamp, applicant_id string, requests bigint, late_requests bigint"
 
 
 def run_request_counts(spark: SparkSession, requests: DataFrame, table_dir: str, checkpoint_dir: str,
-                       late_after: str = "1 hour") -> None:
+                       late_after: str = "1 hour", partitions: int | None = None) -> None:
     """Count requests per hour of ``requested_at`` as they stream in; late arrivals count in their own hour.
 
     State is kept per (hour, applicant), so it spreads over all partitions
@@ -28,11 +29,12 @@ def run_request_counts(spark: SparkSession, requests: DataFrame, table_dir: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, f"{table_dir}/log", batch_id)
 
-    query = (counts.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(write)
-             .trigger(availableNow=True)
-             .start())
+    with state_partitions(spark, partitions):
+        query = (counts.writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint_dir)
+                 .foreachBatch(write)
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
 
 
@@ -53,7 +55,8 @@ def applicant_verdicts(scored: DataFrame) -> DataFrame:
 
 
 def run_request_scoring(spark: SparkSession, requests: DataFrame, verdicts: DataFrame, table_dir: str,
-                        checkpoint_dir: str, broadcast_limit: int = 1_000_000) -> DataFrame:
+                        checkpoint_dir: str, broadcast_limit: int = 1_000_000,
+                        partitions: int | None = None) -> DataFrame:
     """Answer every streamed request once with its applicant's verdict; returns the answers so far.
 
     ``verdicts`` is a static table with one row per applicant id (see
@@ -70,10 +73,11 @@ def run_request_scoring(spark: SparkSession, requests: DataFrame, verdicts: Data
                        F.when(F.col("_id").isNotNull(), F.col("verdict")).alias("verdict"),
                        F.when(F.col("_id").isNotNull(), F.col("reason"))
                         .otherwise(F.lit("unknown applicant")).alias("reason")))
-    query = (answers.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start(table_dir))
+    with state_partitions(spark, partitions):
+        query = (answers.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint_dir)
+                 .trigger(availableNow=True)
+                 .start(table_dir))
     query.awaitTermination()
     return spark.read.schema("request_id bigint, applicant_id string, requested_at timestamp, verdict string, "
                              "reason string").parquet(table_dir)
