@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lienspark import layouts as L
 from lienspark.operators.harmonize import cast_columns, harmonize_fannie, harmonize_freddie

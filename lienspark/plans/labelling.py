@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lienspark import layouts as L
 from lienspark.operators.labels import attach_labels, defaulted_loans, performance_events
