@@ -202,21 +202,30 @@ def tune_random_forest(spark: SparkSession, tables_dir: str, grid: dict | None =
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str, grid: dict | None = None) -> DataFrame:
-    """Balanced training of a linear SVM and a tuned forest; held-out quality of each.
+    """Balanced training of a linear SVM and a tuned forest on the stored training table; held-out quality."""
+    return evaluate_balanced_models(training_input(spark, tables_dir), storage.work_dir(spark, "train_and_evaluate"),
+                                    grid)
 
-    The training side is undersampled (about 1.2 non-defaults per default)
-    and is the only data any encoding or model sees; both models are
-    evaluated on the whole test side.  The encoding is saved with the best
-    forest as one model folder, and the SVM beside it.
+
+def evaluate_balanced_models(rows: DataFrame, out_dir: str, grid: dict | None = None) -> DataFrame:
+    """Balanced training of a linear SVM and a tuned forest on any training rows; held-out quality of each.
+
+    ``rows`` has the training table's columns (read from Parquet, or from a
+    database with :func:`lienspark.sources.jdbc.read_table_parallel`).  The
+    training side is undersampled (about 1.2 non-defaults per default) and
+    is the only data any encoding or model sees; both models are evaluated
+    on the whole test side.  The encoding is saved with the best forest as
+    one model folder under ``out_dir``, and with the SVM as another.
     """
     from pyspark.ml import PipelineModel
 
-    train, test = _split_labelled(spark, tables_dir)
+    spark = rows.sparkSession
+    train, test = train_test_split(with_label(rows))
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     balanced = undersample(train).persist(StorageLevel.MEMORY_AND_DISK)
     encoding = fit_encoding(balanced)
     train_enc = M.right_sized(encoding.transform(balanced).withColumn("fold", fold_column()))
     test_enc = encoding.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
-    out_dir = storage.work_dir(spark, "train_and_evaluate")
     svm = M.linear_svm().fit(train_enc)
     save_model(PipelineModel(stages=list(encoding.stages) + [svm]), f"{out_dir}/linear_svm")
     cv = M.tune_forest(train_enc, grid=grid)

@@ -93,3 +93,12 @@ def test_tuning_reports_every_setting_once(spark, sf001):
     assert sum(r.is_best for r in rows) == 1
     best = next(r for r in rows if r.is_best)
     assert best.mean_roc == max(r.mean_roc for r in rows) and best.mean_roc >= 0.6
+
+
+def test_balanced_training_flow(spark, sf001):
+    rows = {r.model: r for r in modelling.train_and_evaluate(spark, sf001).collect()}
+    assert set(rows) == {"linear_svm", "random_forest"}
+    for r in rows.values():
+        for metric in ("area_under_roc", "area_under_pr", "accuracy", "f1", "weighted_f1"):
+            assert 0.0 <= getattr(r, metric) <= 1.0
+        assert r.area_under_roc >= 0.6
