@@ -11,10 +11,18 @@ from lienspark.streaming import changelog
 from lienspark.streaming.settings import state_partitions
 
 LABEL_LOG_SCHEMA = "agency_name string, loan_seq_no string, event_rows bigint, has_loan boolean"
+COMPACT_EVERY = 20
+
+
+def fold_label_log(log: DataFrame) -> DataFrame:
+    """Latest counts per loan: running counts only grow, so the newest value is the largest."""
+    return (log.groupBy("agency_name", "loan_seq_no")
+               .agg(F.max("event_rows").alias("event_rows"), F.max("has_loan").alias("has_loan")))
 
 
 def run_default_labels(spark: SparkSession, performance: DataFrame, loan_ids: DataFrame, table_dir: str,
-                       checkpoint_dir: str, partitions: int | None = None) -> None:
+                       checkpoint_dir: str, partitions: int | None = None,
+                       compact_every: int = COMPACT_EVERY) -> None:
     """Run the label stream until the available input is processed.
 
     ``performance`` is a streaming DataFrame of tagged performance rows;
@@ -31,7 +39,8 @@ def run_default_labels(spark: SparkSession, performance: DataFrame, loan_ids: Da
     def write(batch: DataFrame, batch_id: int) -> None:
         flagged = (batch.join(known, on=["agency_name", "loan_seq_no"], how="left")
                         .withColumn("has_loan", F.coalesce(F.col("has_loan"), F.lit(False))))
-        changelog.write_batch(flagged, f"{table_dir}/log", batch_id)
+        changelog.write_and_maybe_compact(flagged, f"{table_dir}/log", batch_id, LABEL_LOG_SCHEMA,
+                                          fold_label_log, compact_every)
 
     with state_partitions(spark, partitions):
         query = (counts.writeStream.outputMode("update")
@@ -44,10 +53,8 @@ def run_default_labels(spark: SparkSession, performance: DataFrame, loan_ids: Da
 
 def current_labels(spark: SparkSession, table_dir: str) -> DataFrame:
     """The label table as of the last committed micro-batch."""
-    log = changelog.read_log(spark, f"{table_dir}/log", LABEL_LOG_SCHEMA)
-    return (log.groupBy("agency_name", "loan_seq_no")
-               .agg(F.max("event_rows").alias("event_rows"), F.max("has_loan").alias("has_loan"))
-               .select("agency_name", "loan_seq_no",
+    folded = changelog.read_folded(spark, f"{table_dir}/log", LABEL_LOG_SCHEMA, fold_label_log)
+    return (folded.select("agency_name", "loan_seq_no",
                        F.when(F.col("event_rows") > 0, F.lit("Y")).otherwise(F.lit("N")).alias(L.LABEL_COLUMN),
                        "event_rows", "has_loan"))
 
@@ -55,8 +62,14 @@ def current_labels(spark: SparkSession, table_dir: str) -> DataFrame:
 RATE_LOG_SCHEMA = "agency_name string, originate_year int, defaults bigint"
 
 
+def fold_rate_log(log: DataFrame) -> DataFrame:
+    """Total defaults per agency and year: each batch holds increments of newly defaulted loans."""
+    return log.groupBy("agency_name", "originate_year").agg(F.sum("defaults").alias("defaults"))
+
+
 def run_default_rates(spark: SparkSession, performance: DataFrame, loan_rows: DataFrame, table_dir: str,
-                      checkpoint_dir: str, partitions: int | None = None) -> None:
+                      checkpoint_dir: str, partitions: int | None = None,
+                      compact_every: int = COMPACT_EVERY) -> None:
     """Run the default-rate stream until the available input is processed.
 
     ``loan_rows`` is a static DataFrame with one row per (agency_name,
@@ -73,7 +86,8 @@ def run_default_rates(spark: SparkSession, performance: DataFrame, loan_rows: Da
         increments = (batch.join(loan_rows, on=["agency_name", "loan_seq_no"], how="inner")
                            .groupBy("agency_name", "originate_year")
                            .agg(F.sum("rows").alias("defaults")))
-        changelog.write_batch(increments, f"{table_dir}/log", batch_id)
+        changelog.write_and_maybe_compact(increments, f"{table_dir}/log", batch_id, RATE_LOG_SCHEMA,
+                                          fold_rate_log, compact_every)
 
     with state_partitions(spark, partitions):
         query = (newly_defaulted.writeStream.outputMode("append")
@@ -87,8 +101,7 @@ def run_default_rates(spark: SparkSession, performance: DataFrame, loan_rows: Da
 def current_rates(spark: SparkSession, loan_rows: DataFrame, table_dir: str) -> DataFrame:
     """Loans, defaults and default rate per agency and year: static loan counts plus streamed increments."""
     base = loan_rows.groupBy("agency_name", "originate_year").agg(F.sum("rows").alias("loans"))
-    log = changelog.read_log(spark, f"{table_dir}/log", RATE_LOG_SCHEMA)
-    defaults = log.groupBy("agency_name", "originate_year").agg(F.sum("defaults").alias("defaults"))
+    defaults = changelog.read_folded(spark, f"{table_dir}/log", RATE_LOG_SCHEMA, fold_rate_log)
     joined = base.join(defaults, on=[base["agency_name"].eqNullSafe(defaults["agency_name"]),
                                      base["originate_year"].eqNullSafe(defaults["originate_year"])], how="left")
     return joined.select(base["agency_name"], base["originate_year"], "loans",

@@ -9,10 +9,18 @@ from lienspark.streaming import changelog
 from lienspark.streaming.settings import state_partitions
 
 COUNT_LOG_SCHEMA = "window_start timestamp, applicant_id string, requests bigint, late_requests bigint"
+COMPACT_EVERY = 20
+
+
+def fold_count_log(log: DataFrame) -> DataFrame:
+    """Latest counts per hour and applicant: running counts only grow, so the newest is the largest."""
+    return (log.groupBy("window_start", "applicant_id")
+               .agg(F.max("requests").alias("requests"), F.max("late_requests").alias("late_requests")))
 
 
 def run_request_counts(spark: SparkSession, requests: DataFrame, table_dir: str, checkpoint_dir: str,
-                       late_after: str = "1 hour", partitions: int | None = None) -> None:
+                       late_after: str = "1 hour", partitions: int | None = None,
+                       compact_every: int = COMPACT_EVERY) -> None:
     """Count requests per hour of ``requested_at`` as they stream in; late arrivals count in their own hour.
 
     State is kept per (hour, applicant), so it spreads over all partitions
@@ -27,7 +35,8 @@ def run_request_counts(spark: SparkSession, requests: DataFrame, table_dir: str,
               .agg(F.count(F.lit(1)).alias("requests"), F.count_if(late).alias("late_requests")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, f"{table_dir}/log", batch_id)
+        changelog.write_and_maybe_compact(batch, f"{table_dir}/log", batch_id, COUNT_LOG_SCHEMA,
+                                          fold_count_log, compact_every)
 
     with state_partitions(spark, partitions):
         query = (counts.writeStream.outputMode("update")
@@ -40,9 +49,7 @@ def run_request_counts(spark: SparkSession, requests: DataFrame, table_dir: str,
 
 def current_request_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Requests, late requests and distinct applicants per hour, as of the last committed batch."""
-    log = changelog.read_log(spark, f"{table_dir}/log", COUNT_LOG_SCHEMA)
-    latest = (log.groupBy("window_start", "applicant_id")
-                 .agg(F.max("requests").alias("requests"), F.max("late_requests").alias("late_requests")))
+    latest = changelog.read_folded(spark, f"{table_dir}/log", COUNT_LOG_SCHEMA, fold_count_log)
     return (latest.groupBy("window_start")
                   .agg(F.sum("requests").alias("requests"), F.sum("late_requests").alias("late_requests"),
                        F.count("applicant_id").alias("applicants")))

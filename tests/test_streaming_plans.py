@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch results across restarts; plans stay JVM-side and pruned."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from lienspark import layouts as L
@@ -26,11 +28,14 @@ def test_label_stream_restarts_and_equals_batch(spark, tmp_path):
         landing["fannie"] + "/p1")
     perf_rows(spark, [("A", "0", None)], "freddie").write.parquet(landing["freddie"] + "/p1")
     labels.run_default_labels(spark, performance_stream(spark, {a: p + "/*" for a, p in landing.items()}),
-                              loans, table, checkpoint)
+                              loans, table, checkpoint, compact_every=1)
     perf_rows(spark, [("A", "4", None), ("B", "0", "09"), ("A", "3", None)], "fannie").write.parquet(
         landing["fannie"] + "/p2")
+    perf_rows(spark, [("A", "0", None)], "fannie").write.parquet(landing["fannie"] + "/p3")
     labels.run_default_labels(spark, performance_stream(spark, {a: p + "/*" for a, p in landing.items()}),
-                              loans, table, checkpoint)
+                              loans, table, checkpoint, compact_every=2)
+    snapshots = [n for n in os.listdir(os.path.join(table, "log", "snapshots"))]
+    assert snapshots
     got = {(r.agency_name, r.loan_seq_no): (r.serious_delinquency, r.event_rows, r.has_loan)
            for r in labels.current_labels(spark, table).collect()}
     assert got == {("fannie", "A"): ("Y", 3, True), ("fannie", "B"): ("Y", 1, True),
@@ -48,9 +53,11 @@ def test_request_counts_count_late_rows_in_their_hour(spark, tmp_path):
     landing, table, checkpoint = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c")
     schema = "request_id bigint, applicant_id string, requested_at timestamp, received_at timestamp"
     df.filter("request_id != 2").write.parquet(landing + "/a")
-    requests.run_request_counts(spark, parquet_stream(spark, landing + "/*", schema), table, checkpoint)
+    requests.run_request_counts(spark, parquet_stream(spark, landing + "/*", schema), table, checkpoint,
+                                compact_every=1)
     df.filter("request_id = 2").write.parquet(landing + "/b")
-    requests.run_request_counts(spark, parquet_stream(spark, landing + "/*", schema), table, checkpoint)
+    requests.run_request_counts(spark, parquet_stream(spark, landing + "/*", schema), table, checkpoint,
+                                compact_every=1)
     got = {str(r.window_start): (r.requests, r.late_requests, r.applicants)
            for r in requests.current_request_counts(spark, table).collect()}
     assert got == {"2019-01-01 10:00:00": (3, 1, 1), "2019-01-01 11:00:00": (1, 0, 1)}
@@ -67,3 +74,22 @@ def test_flagship_plan_is_jvm_side_and_pruned(spark, sf001):
     for line in perf_scans:
         schema = line.split("ReadSchema: ")[1]
         assert "servicer_name" not in schema and "report_period" not in schema and "loan_age" not in schema
+
+
+def test_rate_stream_counts_each_default_once_across_compactions(spark, tmp_path):
+    landing = {"fannie": str(tmp_path / "fannie"), "freddie": str(tmp_path / "freddie")}
+    loan_rows = spark.createDataFrame(
+        [("fannie", "A", 2001, 2), ("fannie", "B", 2001, 1), ("fannie", "C", 2002, 1), ("freddie", "A", 2001, 1)],
+        "agency_name string, loan_seq_no string, originate_year int, rows bigint")
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    pieces = [("fannie", [("A", "3", None)]), ("fannie", [("A", "5", None), ("C", "0", None)]),
+              ("freddie", [("A", "0", None)]), ("fannie", [("B", "0", "03"), ("A", "R", None)])]
+    for i, (agency, rows) in enumerate(pieces):
+        perf_rows(spark, rows, agency).write.parquet(f"{landing[agency]}/p{i}")
+        perf_rows(spark, [("Z", "0", None)], "freddie" if agency == "fannie" else "fannie") \
+            .write.parquet(f"{landing['freddie' if agency == 'fannie' else 'fannie']}/q{i}")
+        labels.run_default_rates(spark, performance_stream(spark, {a: p + "/*" for a, p in landing.items()}),
+                                 loan_rows, table, checkpoint, compact_every=1)
+    got = {(r.agency_name, r.originate_year): (r.loans, r.defaults)
+           for r in labels.current_rates(spark, loan_rows, table).collect()}
+    assert got == {("fannie", 2001): (3, 3), ("fannie", 2002): (1, 0), ("freddie", 2001): (1, 0)}
