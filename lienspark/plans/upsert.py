@@ -3,15 +3,17 @@
 Layout under ``base``:
 
 * ``events/``       default-event ids staged once, partitioned by the month they merge in
-* ``labels/``       the initial label table (every loan-feed id, 'Y' or 'N'), a committed version
-* ``merges/month=M`` the ids a later month turns to 'Y', one committed folder per merged month
+* ``labels/through=M`` the label table (every loan-feed id, 'Y' or 'N') with all months up to M applied
+* ``merges/month=M``   the ids a later month turns to 'Y', one committed folder per merged month
 
 Each merge is an upsert by key that only ever sets 'Y': it writes the
 month's defaulted ids to its own folder (a rerun adds an identical attempt,
 so repeating a merge changes nothing), and the commit marker of an attempt
 records the month as merged, so a restarted run skips it.  A merge touches only its
-month's rows; the current table is the initial labels with every merged id
-set to 'Y', folded with one left join when read.
+month's rows; the current table is the newest label snapshot with the ids
+of every later merged month set to 'Y', folded with one left join when
+read.  Each run ends by writing that fold as a new snapshot, so reads stay
+proportional to the table, not to the number of months merged so far.
 """
 
 from __future__ import annotations
@@ -63,12 +65,12 @@ def run_label_merges(spark: SparkSession, tables_dir: str, base: str, cutoff: in
         all_months = sorted(r["m"] for r in months.filter(F.col("m") > cutoff).distinct().collect())
         storage.write_text(spark, f"{base}/months.txt", ",".join(str(m) for m in (all_months or [last])))
     events = storage.read_versioned(spark, f"{base}/events")
-    if storage.current_version(spark, f"{base}/labels") is None:
+    if latest_labels(spark, base)[1] is None:
         ids = feeds.tagged_loans(["loan_seq_no"]).distinct()
         first = events.filter(F.col("merge_month") == INITIAL).select(*KEY).withColumn("_y", F.lit(True))
         initial = (ids.join(first, on=KEY, how="left")
                       .select(*KEY, F.when(F.col("_y"), F.lit("Y")).otherwise(F.lit("N")).alias(L.LABEL_COLUMN)))
-        storage.write_versioned(initial, f"{base}/labels")
+        storage.write_attempt(initial, f"{base}/labels/through={cutoff}")
     todo = [int(m) for m in storage.read_text(spark, f"{base}/months.txt").split(",") if m]
     done = set(merged_months(spark, base))
     # Months with event rows, from the staged partition values (one small aggregate).
@@ -80,6 +82,26 @@ def run_label_merges(spark: SparkSession, tables_dir: str, base: str, cutoff: in
             merge_month(spark, base, events, month)
         else:
             storage.commit_empty_attempt(spark, f"{base}/merges/month={month}")
+    compact_labels(spark, base)
+
+
+def latest_labels(spark: SparkSession, base: str) -> tuple[int, str | None]:
+    """(last month covered, folder) of the newest committed label snapshot."""
+    best = (-1, None)
+    for name in storage.list_names(spark, f"{base}/labels"):
+        if name.startswith("through="):
+            path = storage.committed_attempt(spark, f"{base}/labels/{name}")
+            if path and int(name.split("=")[1]) > best[0]:
+                best = (int(name.split("=")[1]), path)
+    return best
+
+
+def compact_labels(spark: SparkSession, base: str) -> None:
+    """Write the current labels as a new snapshot covering every merged month."""
+    through, _ = latest_labels(spark, base)
+    months = [m for m in merged_months(spark, base) if m > through]
+    if months:
+        storage.write_attempt(current_labels(spark, base), f"{base}/labels/through={max(months)}")
 
 
 def merge_month(spark: SparkSession, base: str, events: DataFrame, month: int) -> None:
@@ -94,8 +116,12 @@ def merge_month(spark: SparkSession, base: str, events: DataFrame, month: int) -
 
 def current_labels(spark: SparkSession, base: str) -> DataFrame:
     """The label table with every committed merge applied."""
-    labels = storage.read_versioned(spark, f"{base}/labels", LABELS_SCHEMA)
-    paths = [storage.committed_attempt(spark, f"{base}/merges/month={m}") for m in merged_months(spark, base)]
+    through, snapshot = latest_labels(spark, base)
+    if snapshot is None:
+        raise FileNotFoundError(f"no label table under {base}")
+    labels = spark.read.schema(LABELS_SCHEMA).parquet(snapshot)
+    paths = [storage.committed_attempt(spark, f"{base}/merges/month={m}")
+             for m in merged_months(spark, base) if m > through]
     if not paths:
         return labels
     merged = (spark.read.schema("agency_name string, loan_seq_no string").parquet(*paths)

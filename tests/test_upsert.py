@@ -20,7 +20,10 @@ def test_upsert_resumes_and_repeats_without_change(spark, sf0001):
     again = U.upsert_loan_labels(spark, sf0001, base)
     assert sorted(again.collect()) == before
     assert_same_rows(again, duckdb_views(sf0001), U.UPSERT_LOAN_LABELS_SQL)
-    initial = storage.read_versioned(spark, f"{base}/labels", U.LABELS_SCHEMA)
+    snapshots = sorted(n for n in storage.list_names(spark, f"{base}/labels") if n.startswith("through="))
+    assert len(snapshots) == 2
+    initial = spark.read.schema(U.LABELS_SCHEMA).parquet(
+        storage.committed_attempt(spark, f"{base}/labels/{snapshots[0]}"))
     final = U.current_labels(spark, base)
     joined = initial.alias("a").join(final.alias("b"), ["agency_name", "loan_seq_no"])
     assert joined.filter((F.col("a.serious_delinquency") == "Y") & (F.col("b.serious_delinquency") == "N")).count() == 0
