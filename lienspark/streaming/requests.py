@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lienspark.sources import storage
 from lienspark.streaming import changelog
 from lienspark.streaming.settings import state_partitions
 
@@ -61,6 +62,17 @@ def applicant_verdicts(scored: DataFrame) -> DataFrame:
     return picked.select("applicant_id", F.col("v.verdict").alias("verdict"), F.col("v.reason").alias("reason"))
 
 
+ANSWER_SCHEMA = "request_id bigint, applicant_id string, requested_at timestamp, verdict string, reason string"
+
+
+def _answer(requests: DataFrame, side: DataFrame) -> DataFrame:
+    return (requests.join(side, on=F.col("applicant_id") == F.col("_id"), how="left")
+            .select("request_id", "applicant_id", "requested_at",
+                    F.when(F.col("_id").isNotNull(), F.col("verdict")).alias("verdict"),
+                    F.when(F.col("_id").isNotNull(), F.col("reason"))
+                     .otherwise(F.lit("unknown applicant")).alias("reason")))
+
+
 def run_request_scoring(spark: SparkSession, requests: DataFrame, verdicts: DataFrame, table_dir: str,
                         checkpoint_dir: str, broadcast_limit: int = 1_000_000,
                         partitions: int | None = None) -> DataFrame:
@@ -68,23 +80,46 @@ def run_request_scoring(spark: SparkSession, requests: DataFrame, verdicts: Data
 
     ``verdicts`` is a static table with one row per applicant id (see
     :func:`applicant_verdicts`), materialised beforehand so micro-batches do
-    not re-run the model.  It is broadcast only when its row count is under
-    ``broadcast_limit``; otherwise the join shuffles.  The Parquet file sink
-    and the checkpoint together make each answer land exactly once.
+    not re-run the model.  When its row count is under ``broadcast_limit``
+    it is broadcast and the answers go to Spark's Parquet file sink, whose
+    log together with the checkpoint makes each answer land exactly once.
+    Above the limit each micro-batch is joined as an ordinary batch query,
+    where adaptive execution splits the partition of a hot applicant (one
+    test applicant makes a tenth of all requests), and written as an
+    idempotent per-batch attempt.
     """
     side = verdicts.withColumnRenamed("applicant_id", "_id")
-    if side.count() <= broadcast_limit:
-        side = F.broadcast(side)
-    answers = (requests.join(side, on=F.col("applicant_id") == F.col("_id"), how="left")
-               .select("request_id", "applicant_id", "requested_at",
-                       F.when(F.col("_id").isNotNull(), F.col("verdict")).alias("verdict"),
-                       F.when(F.col("_id").isNotNull(), F.col("reason"))
-                        .otherwise(F.lit("unknown applicant")).alias("reason")))
-    with state_partitions(spark, partitions):
-        query = (answers.writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", checkpoint_dir)
-                 .trigger(availableNow=True)
-                 .start(table_dir))
-    query.awaitTermination()
-    return spark.read.schema("request_id bigint, applicant_id string, requested_at timestamp, verdict string, "
-                             "reason string").parquet(table_dir)
+    small = side.count() <= broadcast_limit
+    if small:
+        with state_partitions(spark, partitions):
+            query = (_answer(requests, F.broadcast(side)).writeStream.format("parquet").outputMode("append")
+                     .option("checkpointLocation", checkpoint_dir)
+                     .trigger(availableNow=True)
+                     .start(f"{table_dir}/answers"))
+        query.awaitTermination()
+    else:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            changelog.write_batch(_answer(batch, side), f"{table_dir}/log", batch_id)
+
+        with state_partitions(spark, partitions):
+            query = (requests.writeStream.option("checkpointLocation", checkpoint_dir)
+                     .foreachBatch(write)
+                     .trigger(availableNow=True)
+                     .start())
+        query.awaitTermination()
+    return current_answers(spark, table_dir)
+
+
+def current_answers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All answers written so far, from whichever sink the job used."""
+    parts = []
+    if storage.exists(spark, f"{table_dir}/answers"):
+        parts.append(spark.read.schema(ANSWER_SCHEMA).parquet(f"{table_dir}/answers"))
+    if storage.exists(spark, f"{table_dir}/log"):
+        parts.append(changelog.read_log(spark, f"{table_dir}/log", ANSWER_SCHEMA))
+    if not parts:
+        return spark.createDataFrame([], ANSWER_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
