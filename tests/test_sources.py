@@ -126,3 +126,17 @@ def test_ingest_resumes_without_duplicates(spark, tmp_path):
     files = {r.source_file: r["count"] for r in final.groupBy("source_file").count().collect()}
     assert files == {"y2007.txt": 3, "y2008.txt": 2, "y2009.txt": 4}
     assert final.select(F.countDistinct("loan_seq_no")).first()[0] == 9
+
+
+def test_staging_a_bad_file_commits_nothing(spark, tmp_path):
+    # Made-up feed lines for the test; the second file has one field too few on one line.
+    layout = L.FANNIE_ACQUISITION_COLUMNS
+    folder = str(tmp_path / "acq")
+    good = "|".join(["100000000001"] + ["x"] * (len(layout) - 1))
+    short = "|".join(["100000000002"] + ["x"] * (len(layout) - 2))
+    write_lines(folder, "a.txt", [good])
+    write_lines(folder, "b.txt", [good, short])
+    base = str(tmp_path / "staging")
+    with pytest.raises(Exception):
+        stage_feed(spark, folder, "fannie_acquisition", base)
+    assert storage.current_version(spark, base) is None
