@@ -54,6 +54,9 @@ def test_feed_staging_round_trip(spark, tmp_path):
     assert staged.columns == layout + ["agency_name"]
     assert sorted(staged.drop("agency_name").collect()) == sorted(df.collect())
     assert {r.agency_name for r in staged.collect()} == {"freddie"}
+    version = storage.current_version(spark, str(tmp_path / "staging"))
+    years = {n for n in storage.list_names(spark, version) if n.startswith("report_year=")}
+    assert years == {"report_year=2007", "report_year=2008", "report_year=__HIVE_DEFAULT_PARTITION__"}
 
 
 def test_versioned_table_ignores_uncommitted_versions(spark, tmp_path):
