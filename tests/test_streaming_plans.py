@@ -120,3 +120,12 @@ def test_request_scoring_both_join_paths(spark, tmp_path):
     assert answers[1] == ("NO DEFAULT", None)
     assert answers[3] == (None, "credit_score")
     assert answers[0] == (None, "unknown applicant")
+
+
+def test_labelled_table_is_stored_partitioned(spark, sf0001):
+    from lienspark.plans.integrate import integrate_loan_feeds
+
+    stored = integrate_loan_feeds(spark, sf0001)
+    files = stored.inputFiles()
+    assert files and all("/agency_name=" in f and "/originate_year=" in f for f in files)
+    assert stored.columns == L.INTEGRATED_COLUMNS
