@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -81,7 +83,10 @@ def url_grams(host: Column, path: Column) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    rows = [(url, label) for label, urls in ((1.0, BLOCKED), (0.0, ORDINARY)) for url in urls.split()]
+    """The examples, each with every usual prefix and ending, so that neither tells the classes apart."""
+    rows = [(re.sub(r"://(?:www\.|blog\.|m\.)?(.*\.)?example\.\w+", rf"://{prefix}\1example.{ending}", url), label)
+            for label, urls in ((1.0, BLOCKED), (0.0, ORDINARY)) for url in urls.split()
+            for prefix in ("", "www.", "blog.", "m.") for ending in ("com", "net", "org")]
     return spark.createDataFrame(rows, "url string, label double")
 
 
