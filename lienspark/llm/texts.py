@@ -78,11 +78,16 @@ def word_spans(text: bytes, is_gap: np.ndarray = _IS_BLANK) -> tuple[np.ndarray,
     return values, np.flatnonzero(change == 1), np.flatnonzero(change == -1)
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of the text: equal spans have equal hashes wherever they stand."""
+def span_hashes(values: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of the text: equal spans have equal hashes wherever they stand.
+
+    Several ends for the same starts give a row of hashes for each.
+    """
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[values] * _power(_MULTIPLIER, len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(values) + 1)[starts])
+    first, back = sums[starts], _power(_INVERSE, len(values) + 1)[starts]
+    hashes = [mix((sums[end] - first) * back) for end in ends]
+    return hashes[0] if len(ends) == 1 else np.stack(hashes)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
