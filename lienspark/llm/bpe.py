@@ -197,12 +197,14 @@ def load_codec(path: str) -> Codec:
     return Codec(MergeAutomaton(labels, [(vocab[u], vocab[v], vocab[u + v]) for u, v in pairs]), specials)
 
 
-def tokens_of(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
+def tokens_of(spark: SparkSession, text: Column, tokenizer_dir: str | None = None) -> Column:
     """Encode and decode a text column: ``ids`` (packed 32-bit, little-endian), ``n_tokens`` and ``decoded``.
 
-    NULL is encoded as an empty text.  The compiled automaton, whose size the vocabulary fixes, is broadcast.
+    NULL is encoded as an empty text.  The vocabulary lies in ``tokenizer_dir``, by default the folder that the
+    environment variable TOKENIZER_DIR names.  The compiled automaton, whose size the vocabulary fixes, is broadcast.
     """
-    shared = spark.sparkContext.broadcast(load_codec(tokenizer_path))
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    shared = spark.sparkContext.broadcast(load_codec(path))
 
     @F.arrow_udf("struct<n_tokens: bigint, ids: binary, decoded: string>")
     def encoded(texts: pa.Array) -> pa.Array:
@@ -220,8 +222,7 @@ def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
     Repeated rows give repeated results; columns other than ``doc_id`` and ``text`` are not read.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = read_documents(spark, tables_dir)
-    coded = docs.select("doc_id", tokens_of(spark, F.col("text"), path).alias("coded"))
+    coded = docs.select("doc_id", tokens_of(spark, F.col("text"), tokenizer_dir).alias("coded"))
     return coded.select("doc_id", "coded.n_tokens", F.sha2("coded.ids", 256).alias("ids_sha256"),
                         F.sha2("coded.decoded", 256).alias("decoded_sha256"))

@@ -94,16 +94,21 @@ def document_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with all later copies of repeated passages cut from ``text``; every row and column stays.
+def without_repeated_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
+    """``docs`` with all later copies of repeated passages cut from ``text``; every other column stays.
 
-    A text that only repeats others becomes empty.  Where a passage follows itself, one copy stays.  NULL stays NULL.
+    A text that only repeats others becomes empty, or goes with ``drop_emptied``; texts that had no words stay.  Where
+    a passage follows itself, one copy stays.  NULL stays NULL.
     """
     runs = repeated_runs(docs)
     cut = F.arrow_udf(_without_runs, "string")(F.col("docs.text"), F.col("runs._firsts"), F.col("runs._lasts"))
     joined = docs.alias("docs").join(runs.alias("runs"), document_key(docs) == F.col("runs._key"), "left")
     text = F.when(F.col("docs.text").isNotNull(), cut).alias("text")
-    return joined.select(*[text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns])
+    kept = joined.select(*[text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns],
+                         F.col("runs._key").isNotNull().alias("_was_cut"))
+    if drop_emptied:
+        kept = kept.filter(~F.col("_was_cut") | F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]")))
+    return kept.select(*docs.columns)
 
 
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
