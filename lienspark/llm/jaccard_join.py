@@ -6,8 +6,9 @@ documents that can reach the threshold meet in a block:
 1. Documents with equal shingle sets are one class and go on as one.
 2. Two sets of similarity ``t`` share a shingle among the ``n - ceil(t n) + 1`` first of each, in any common order.
    The order is rare shingles first, so that few others meet.
-3. Documents that meet at a shingle form a group named by the smallest of them.  Most pairs that share many shingles
-   thus meet once.  Large groups are cut into blocks, and each pair of blocks is a matrix product of bounded size.
+3. Similar sets of like size share many of these, not just one.  Where few documents meet at a shingle, their pairs are
+   counted, and those that share too few for their sizes are discarded.  Where many meet, they form a group named by
+   the smallest of them; large groups are cut into blocks.  Each pair of blocks is a matrix product of bounded size.
 4. A block's pairs above the size-derived bound are reduced to the links that connect them, and these to components.
 """
 
@@ -28,9 +29,11 @@ SHINGLE_WORDS = 3
 #: Similarity, in hundredths, from which two documents are linked.
 SIMILAR = 90
 #: The most frequent shingles, so many at most, come last in the common order; the rest goes by hash.
-MOST_FREQUENT = 1 << 18
+MOST_FREQUENT = 1 << 19
 #: Shingles counted together in a task; those in fewer than LEAST_SEEN documents of such a lot are not frequent.
-LOT, LEAST_SEEN = 1 << 22, 3
+LOT, LEAST_SEEN = 1 << 22, 2
+#: Up to so many documents at a shingle are counted as pairs.
+FEW = 8
 #: Shingles in a block of documents, on average.
 BLOCK = 1 << 20
 #: Columns of the incidence matrix multiplied at a time.
@@ -139,13 +142,32 @@ def shingle_table(docs: DataFrame, words: int, similar: int) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def counted_pairs(met: DataFrame, similar: int) -> DataFrame:
+    """Groups of two, as rows of ``hub``, ``set_id`` and ``n_shingles``, from shingles at which few sets meet.
+
+    A set's first shingles leave out ``ceil(t n) - 1``.  Of the overlap that two sizes ask for, at most the left-out
+    ones of one side can lie elsewhere, so the rest must be among the shared first shingles.
+    """
+    own = F.struct("set_id", "n_shingles")
+    lists = met.groupBy("shingle").agg(F.sort_array(F.collect_list(own)).alias("sets"))
+    pairs = lists.select(F.explode(F.flatten(F.transform("sets", lambda a, i: F.transform(
+        F.slice("sets", i + 2, FEW), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("pair"))
+    sizes = F.col("pair.a.n_shingles"), F.col("pair.b.n_shingles")
+    overlap = F.ceil((sizes[0] + sizes[1]) * similar / (100 + similar))
+    left_out = F.greatest(*[F.ceil(n * similar / 100) - 1 for n in sizes])
+    alike = pairs.groupBy("pair").count().filter(F.col("count") >= overlap - left_out)
+    return alike.select(F.col("pair.a.set_id").alias("hub"), F.explode(F.array("pair.a", "pair.b")).alias("own")).select("hub", "own.*")
+
+
 def similar_links(docs: DataFrame, classes: DataFrame, words: int, similar: int) -> DataFrame:
     """Links, as pairs of ``set_id``, that connect all similar classes."""
     spark = docs.sparkSession
     met = classes.select("set_id", "n_shingles", F.explode("firsts").alias("shingle"))
-    hubs = met.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other")).filter("hub != other")
+    places = met.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count("*").alias("many")).filter("many > 1")
+    met = met.join(places, "shingle")
+    many = met.filter(F.col("many") > FEW).select("hub", "set_id", "n_shingles")
     path = work_dir(spark, "groups")
-    met.join(hubs, "shingle").select("hub", "set_id", "n_shingles").distinct().write.parquet(path)
+    many.union(counted_pairs(met.filter(F.col("many") <= FEW), similar)).distinct().write.parquet(path)
     members = spark.read.parquet(path)
     blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     # Each member goes to every pair of blocks that its own is in; a group of one block is a single product.
