@@ -145,7 +145,7 @@ def shingle_table(docs: DataFrame, words: int, similar: int) -> DataFrame:
 def counted_pairs(met: DataFrame, similar: int) -> DataFrame:
     """Groups of two, as rows of ``hub``, ``set_id`` and ``n_shingles``, from shingles at which few sets meet.
 
-    A set's first shingles leave out ``ceil(t n) - 1``.  Of the overlap that two sizes ask for, at most the left-out
+    Similar sets differ little in size.  A set's first shingles leave out ``ceil(t n) - 1``.  Of the overlap that two sizes ask for, at most the left-out
     ones of one side can lie elsewhere, so the rest must be among the shared first shingles.
     """
     own = F.struct("set_id", "n_shingles")
@@ -155,6 +155,7 @@ def counted_pairs(met: DataFrame, similar: int) -> DataFrame:
     sizes = F.col("pair.a.n_shingles"), F.col("pair.b.n_shingles")
     overlap = F.ceil((sizes[0] + sizes[1]) * similar / (100 + similar))
     left_out = F.greatest(*[F.ceil(n * similar / 100) - 1 for n in sizes])
+    pairs = pairs.filter(F.least(*sizes) * 100 >= F.greatest(*sizes) * similar)
     alike = pairs.groupBy("pair").count().filter(F.col("count") >= overlap - left_out)
     return alike.select(F.col("pair.a.set_id").alias("hub"), F.explode(F.array("pair.a", "pair.b")).alias("own")).select("hub", "own.*")
 
