@@ -29,7 +29,7 @@ SHINGLE_WORDS = 3
 #: Similarity, in hundredths, from which two documents are linked.
 SIMILAR = 90
 #: The most frequent shingles, so many at most, come last in the common order; the rest goes by hash.
-MOST_FREQUENT = 1 << 19
+MOST_FREQUENT = 1 << 17
 #: Shingles counted together in a task; those in fewer than LEAST_SEEN documents of such a lot are not frequent.
 LOT, LEAST_SEEN = 1 << 22, 2
 #: Up to so many documents at a shingle are counted as pairs.
