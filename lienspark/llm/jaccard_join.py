@@ -14,6 +14,7 @@ documents that can reach the threshold meet in a block:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,11 +30,13 @@ SHINGLE_WORDS = 3
 #: Similarity, in hundredths, from which two documents are linked.
 SIMILAR = 90
 #: The most frequent shingles, so many at most, come last in the common order; the rest goes by hash.
-MOST_FREQUENT = 1 << 17
+MOST_FREQUENT = 1 << 20
 #: Shingles counted together in a task; those in fewer than LEAST_SEEN documents of such a lot are not frequent.
 LOT, LEAST_SEEN = 1 << 22, 2
 #: Up to so many documents at a shingle are counted as pairs.
 FEW = 8
+#: Sets meet by size: each class of sizes reaches up to so many times its least.
+SIZE_STEP = 1.5
 #: Shingles in a block of documents, on average.
 BLOCK = 1 << 20
 #: Columns of the incidence matrix multiplied at a time.
@@ -46,7 +49,7 @@ def shingle_set(text: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, sorted, and ranks of the most frequent shingles of all documents."""
+    """Hashes, sorted, and counts of the most frequent shingles of all documents."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -66,11 +69,21 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
                     held, size = [], 0
         yield lot()
 
-    rows = (docs.select("text").mapInArrow(counted, "shingle long, times long").groupBy("shingle")
-            .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(MOST_FREQUENT).toPandas())
-    hashes = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    path = work_dir(docs.sparkSession, "shingle-counts")
+    (docs.select("text").mapInArrow(counted, "shingle long, times long").groupBy("shingle")
+     .agg(F.sum("times").alias("times")).write.parquet(path))
+    counts = docs.sparkSession.read.parquet(path)
+    # How many shingles are seen how often tells from which count on they are MOST_FREQUENT at most.
+    total, least = 0, 1 << 62
+    for times, many in sorted(counts.groupBy(F.least("times", F.lit(1 << 14))).count().collect(), reverse=True):
+        total += many
+        if total > MOST_FREQUENT:
+            break
+        least = times
+    rows = counts.filter(F.col("times") >= least).toArrow()
+    hashes, times = rows["shingle"].to_numpy().view(np.uint64), rows["times"].to_numpy()
     order = np.argsort(hashes)
-    return hashes[order], (len(hashes) - np.arange(len(hashes)))[order]
+    return hashes[order], times[order]
 
 
 def first_shingles(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], similar: int) -> np.ndarray:
@@ -149,21 +162,25 @@ def counted_pairs(met: DataFrame, similar: int) -> DataFrame:
     ones of one side can lie elsewhere, so the rest must be among the shared first shingles.
     """
     own = F.struct("set_id", "n_shingles")
-    lists = met.groupBy("shingle").agg(F.sort_array(F.collect_list(own)).alias("sets"))
-    pairs = lists.select(F.explode(F.flatten(F.transform("sets", lambda a, i: F.transform(
+    lists = met.groupBy("shingle", "size_class").agg(F.sort_array(F.collect_list(own)).alias("sets"))
+    pairs = lists.select("size_class", F.explode(F.flatten(F.transform("sets", lambda a, i: F.transform(
         F.slice("sets", i + 2, FEW), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("pair"))
     sizes = F.col("pair.a.n_shingles"), F.col("pair.b.n_shingles")
     overlap = F.ceil((sizes[0] + sizes[1]) * similar / (100 + similar))
     left_out = F.greatest(*[F.ceil(n * similar / 100) - 1 for n in sizes])
     pairs = pairs.filter(F.least(*sizes) * 100 >= F.greatest(*sizes) * similar)
-    alike = pairs.groupBy("pair").count().filter(F.col("count") >= overlap - left_out)
+    alike = pairs.groupBy("pair", "size_class").count().filter(F.col("count") >= overlap - left_out)
     return alike.select(F.col("pair.a.set_id").alias("hub"), F.explode(F.array("pair.a", "pair.b")).alias("own")).select("hub", "own.*")
 
 
 def similar_links(docs: DataFrame, classes: DataFrame, words: int, similar: int) -> DataFrame:
     """Links, as pairs of ``set_id``, that connect all similar classes."""
     spark = docs.sparkSession
-    met = classes.select("set_id", "n_shingles", F.explode("firsts").alias("shingle"))
+    # A set is in its own class of sizes and in those of the larger sets that it can be similar to.
+    size_class = lambda n: F.floor(F.log(n) / math.log(SIZE_STEP) + 1e-9)
+    size_classes = F.sequence(size_class(F.col("n_shingles")), size_class(F.col("n_shingles") * 100 / similar))
+    met = classes.withColumn("size_class", F.explode(size_classes)).select(
+        "set_id", "n_shingles", F.explode(F.transform("firsts", lambda s: F.xxhash64(s, "size_class"))).alias("shingle"), "size_class")
     places = met.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count("*").alias("many")).filter("many > 1")
     met = met.join(places, "shingle")
     many = met.filter(F.col("many") > FEW).select("hub", "set_id", "n_shingles")
