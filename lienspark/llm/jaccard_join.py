@@ -37,6 +37,8 @@ LOT, LEAST_SEEN = 1 << 22, 2
 FEW = 8
 #: Sets meet by size: each class of sizes reaches up to so many times its least.
 SIZE_STEP = 1.5
+#: Marks that tell which texts may be needed again.
+MARKS = 1 << 20
 #: Shingles in a block of documents, on average.
 BLOCK = 1 << 20
 #: Columns of the incidence matrix multiplied at a time.
@@ -162,14 +164,14 @@ def counted_pairs(met: DataFrame, similar: int) -> DataFrame:
     ones of one side can lie elsewhere, so the rest must be among the shared first shingles.
     """
     own = F.struct("set_id", "n_shingles")
-    lists = met.groupBy("shingle", "size_class").agg(F.sort_array(F.collect_list(own)).alias("sets"))
-    pairs = lists.select("size_class", F.explode(F.flatten(F.transform("sets", lambda a, i: F.transform(
+    lists = met.groupBy("shingle").agg(F.sort_array(F.collect_list(own)).alias("sets"))
+    pairs = lists.select(F.explode(F.flatten(F.transform("sets", lambda a, i: F.transform(
         F.slice("sets", i + 2, FEW), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("pair"))
     sizes = F.col("pair.a.n_shingles"), F.col("pair.b.n_shingles")
     overlap = F.ceil((sizes[0] + sizes[1]) * similar / (100 + similar))
     left_out = F.greatest(*[F.ceil(n * similar / 100) - 1 for n in sizes])
     pairs = pairs.filter(F.least(*sizes) * 100 >= F.greatest(*sizes) * similar)
-    alike = pairs.groupBy("pair", "size_class").count().filter(F.col("count") >= overlap - left_out)
+    alike = pairs.groupBy("pair").count().filter(F.col("count") >= overlap - left_out)
     return alike.select(F.col("pair.a.set_id").alias("hub"), F.explode(F.array("pair.a", "pair.b")).alias("own")).select("hub", "own.*")
 
 
@@ -180,9 +182,9 @@ def similar_links(docs: DataFrame, classes: DataFrame, words: int, similar: int)
     size_class = lambda n: F.floor(F.log(n) / math.log(SIZE_STEP) + 1e-9)
     size_classes = F.sequence(size_class(F.col("n_shingles")), size_class(F.col("n_shingles") * 100 / similar))
     met = classes.withColumn("size_class", F.explode(size_classes)).select(
-        "set_id", "n_shingles", F.explode(F.transform("firsts", lambda s: F.xxhash64(s, "size_class"))).alias("shingle"), "size_class")
+        "set_id", F.explode(F.transform("firsts", lambda s: F.xxhash64(s, "size_class"))).alias("shingle"))
     places = met.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count("*").alias("many")).filter("many > 1")
-    met = met.join(places, "shingle")
+    met = met.join(places, "shingle").join(classes.select("set_id", "n_shingles"), "set_id")
     many = met.filter(F.col("many") > FEW).select("hub", "set_id", "n_shingles")
     path = work_dir(spark, "groups")
     many.union(counted_pairs(met.filter(F.col("many") <= FEW), similar)).distinct().write.parquet(path)
@@ -205,8 +207,12 @@ def similar_links(docs: DataFrame, classes: DataFrame, words: int, similar: int)
         a, b = np.array(pairs, int).reshape(-1, 2).T
         return pa.table({"a": pa.array(ids[a]), "b": pa.array(ids[b])})
 
-    texts = classes.select("doc_id", "set_id").join(members.select("set_id").distinct(), "set_id").join(
-        docs.select("doc_id", "text"), "doc_id").dropDuplicates(["set_id"])
+    # One document of each class lends its text.  Marks, MARKS at most, spare most other texts the way to this join.
+    lenders = classes.select("doc_id", "set_id").join(members.select("set_id").distinct(), "set_id")
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    marked = docs.select("doc_id", "text").withColumn("mark", mark).join(
+        F.broadcast(lenders.select(mark.alias("mark")).distinct()), "mark", "left_semi")
+    texts = lenders.join(marked, "doc_id").dropDuplicates(["set_id"])
     sets = texts.select("set_id", F.arrow_udf(sets_of, "binary")("text").alias("shingles"))
     return placed.join(sets, "set_id").groupBy("hub", "a", "b").applyInArrow(linked, "a long, b long")
 
