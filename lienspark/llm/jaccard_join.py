@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienspark.llm.components import connected_components
-from lienspark.llm.texts import iter_bytes, mix, read_documents, shingle_hashes, word_hashes
+from lienspark.llm.texts import document_key, iter_bytes, mix, read_documents, shingle_hashes, word_hashes
 from lienspark.sources.storage import work_dir
 
 SHINGLE_WORDS = 3
@@ -137,7 +137,7 @@ def linked_pairs(sets: list[np.ndarray], similar: int, split: int) -> list[tuple
 
 
 def shingle_table(docs: DataFrame, words: int, similar: int) -> DataFrame:
-    """Stored rows of ``doc_id``, ``n_shingles``, ``set_id``, equal for equal sets, and ``firsts``."""
+    """Stored rows of ``doc_id``, ``key``, ``n_shingles``, ``set_id``, equal for equal sets, and ``firsts``."""
     spark = docs.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, words))
 
@@ -153,7 +153,8 @@ def shingle_table(docs: DataFrame, words: int, similar: int) -> DataFrame:
 
     described_type = "struct<n_shingles: long, set_id: long, firsts: array<long>>"
     path = work_dir(spark, "shingles")
-    docs.select("doc_id", F.arrow_udf(described, described_type)("text").alias("s")).select("doc_id", "s.*").write.parquet(path)
+    docs.select("doc_id", document_key(docs).alias("key"), F.arrow_udf(described, described_type)("text").alias("s")).select(
+        "doc_id", "key", "s.*").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -208,11 +209,11 @@ def similar_links(docs: DataFrame, classes: DataFrame, words: int, similar: int)
         return pa.table({"a": pa.array(ids[a]), "b": pa.array(ids[b])})
 
     # One document of each class lends its text.  Marks, MARKS at most, spare most other texts the way to this join.
-    lenders = classes.select("doc_id", "set_id").join(members.select("set_id").distinct(), "set_id")
-    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
-    marked = docs.select("doc_id", "text").withColumn("mark", mark).join(
+    lenders = classes.select("key", "set_id").join(members.select("set_id").distinct(), "set_id")
+    mark = F.pmod("key", F.lit(MARKS))
+    marked = docs.select(document_key(docs).alias("key"), "text").withColumn("mark", mark).join(
         F.broadcast(lenders.select(mark.alias("mark")).distinct()), "mark", "left_semi")
-    texts = lenders.join(marked, "doc_id").dropDuplicates(["set_id"])
+    texts = lenders.join(marked, "key").dropDuplicates(["set_id"])
     sets = texts.select("set_id", F.arrow_udf(sets_of, "binary")("text").alias("shingles"))
     return placed.join(sets, "set_id").groupBy("hub", "a", "b").applyInArrow(linked, "a long, b long")
 
@@ -224,7 +225,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similar: int =
     """
     table = shingle_table(docs, words, similar)
     classes = table.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("firsts").alias("firsts"))
+        F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("firsts").alias("firsts"))
     components = connected_components(similar_links(docs, classes, words, similar))
     named = classes.select("set_id", "doc_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))

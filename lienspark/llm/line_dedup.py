@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lienspark.llm.texts import iter_bytes, mix, read_documents, span_hashes
+from lienspark.llm.texts import document_key, iter_bytes, mix, read_documents, span_hashes
 from lienspark.sources.storage import work_dir
 
 #: Repeated runs with fewer words than this stay: headings, menu lines, short answers.
@@ -90,10 +90,6 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return later.groupBy("_key").agg(F.collect_list("first").alias("_firsts"), F.collect_list("last").alias("_lasts"))
 
 
-def document_key(docs: DataFrame) -> Column:
-    return F.xxhash64(docs["doc_id"], docs["text"])
-
-
 def without_repeated_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
     """``docs`` with all later copies of repeated passages cut from ``text``; every other column stays.
 

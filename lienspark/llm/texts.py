@@ -7,7 +7,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lienspark.sources.tables import read_table
 
@@ -30,6 +31,11 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def document_key(docs: DataFrame) -> Column:
+    """Tells documents apart by id and text; repeated rows count as one."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def share_library(spark: SparkSession) -> None:
     """Let Python workers look for this library where the driver found it, besides their own path."""
     spark.sparkContext.environment.setdefault("PYTHONPATH", LIBRARY_ROOT)

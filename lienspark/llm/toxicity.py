@@ -20,7 +20,7 @@ from lienspark.llm.texts import ROWS_AT_ONCE, byte_set, iter_bytes, read_documen
 from lienspark.sources.tables import read_table
 
 #: Labelled documents to learn from, at most, in the order of a hash of their ids.
-MOST_TOXIC, MOST_CLEAN = 1_000, 3_000
+MOST_TOXIC, MOST_CLEAN = 800, 2_400
 BUCKETS = 1 << 22
 #: Besides the whole word, its first bytes.
 BEGINNINGS = (4, 5, 6)
@@ -29,6 +29,8 @@ STRETCH = 32
 #: How much likelier the labels must be, as a logarithm, if a feature marks toxic documents than if it doesn't.
 EVIDENCE = 14.0
 ROUNDS, STEP, SHRINK = 25, 0.7, 1e-5
+#: Stretches worked on at a time while fitting.
+LOT = 8192
 
 _GAPS = ~byte_set(bytes(b for b in range(256) if b >= 128 or chr(b).isalnum()))
 
@@ -112,22 +114,26 @@ def fit_field(texts: list[bytes], toxic: np.ndarray) -> TokenField:
     # Bucket 0 fills the last stretch of a text; it is left without weight.
     columns = np.stack([np.hstack([_in_stretches(f[k], 0) for f in features if f.size]) for k in range(1 + len(BEGINNINGS))])
     truth = np.hstack([_in_stretches(t.astype(float), 0.0) for t in tags if t.size])
-    before, after = truth[:-1], truth[1:]
-    seen = np.array([[((1 - before) * (1 - after)).sum(), ((1 - before) * after).sum()],
-                     [(before * (1 - after)).sum(), (before * after).sum()]])
     squares, bias_square, step_squares = np.full(BUCKETS, 1e-8, np.float32), 1e-8, np.full((2, 2), 1e-8)
     for _ in range(ROUNDS):
-        odds, forward, backward = _messages(field.weights[columns].sum(0) + field.bias, field.steps)
-        both = forward * backward
-        miss = truth - both[1] / (both[0] + both[1])
-        pairs = np.exp(field.steps)[:, :, None, None] * forward[:, None, :-1] * (backward[:, 1:] * np.stack([np.ones_like(odds[1:]), odds[1:]]))
-        slope = np.bincount(columns.ravel(), np.broadcast_to(miss, columns.shape).ravel(), BUCKETS) - SHRINK * field.weights
+        slope, bias_slope, step_slope = -SHRINK * field.weights, 0.0, np.zeros((2, 2))
+        for start in range(0, truth.shape[1], LOT):
+            lot, tags_of_lot = columns[:, :, start : start + LOT], truth[:, start : start + LOT]
+            odds, forward, backward = _messages(field.weights[lot].sum(0) + field.bias, field.steps)
+            both = forward * backward
+            miss = tags_of_lot - both[1] / (both[0] + both[1])
+            slope += np.bincount(lot.ravel(), np.broadcast_to(miss, lot.shape).ravel(), BUCKETS)
+            bias_slope += miss.sum()
+            # Pairs of neighbouring tags as they are, less those that the field expects.
+            ahead = backward[:, 1:] * np.stack([np.ones_like(odds[1:]), odds[1:]])
+            pairs = np.exp(field.steps)[:, :, None, None] * forward[:, None, :-1] * ahead
+            seen = np.stack([1 - tags_of_lot, tags_of_lot])
+            step_slope += np.einsum("itn,jtn->ij", seen[:, :-1], seen[:, 1:]) - (pairs / pairs.sum((0, 1))).sum((2, 3))
         slope[0] = 0
         squares += slope**2
         field.weights += STEP * slope / np.sqrt(squares)
-        bias_square += miss.sum() ** 2
-        field.bias += STEP * miss.sum() / np.sqrt(bias_square)
-        step_slope = seen - (pairs / pairs.sum((0, 1))).sum((2, 3))
+        bias_square += bias_slope**2
+        field.bias += STEP * bias_slope / np.sqrt(bias_square)
         step_squares += step_slope**2
         field.steps += STEP * step_slope / np.sqrt(step_squares)
     return field
