@@ -11,7 +11,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,12 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lienspark.llm.texts import iter_bytes, read_documents
+from lienspark.llm.texts import ROWS_AT_ONCE, iter_bytes, read_documents
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: Words and tokens remembered by each worker; beyond that the memory starts anew, which changes no result.
-REMEMBERED = 800_000
+REMEMBERED = 700_000
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{other}+|\s+(?!\S)|\s+"
 #: Letters and numbers of newer Unicode versions, which the vocabulary's splitting rule takes for symbols.
@@ -68,14 +70,14 @@ def split_words(text: str) -> list[str]:
 class MergeAutomaton:
     """The token automaton of a merge list.
 
-    A state is named by the token that leads to it: ``cuts[u, v]`` is the merge that cut arc ``v`` after ``u``.
+    A state is named by the token that leads to it: ``cuts`` has the merge that cut arc ``v`` after ``u``.
     A later token keeps the cuts of its last part up to then, so a lookup walks the last parts of one token and the
     first parts of the next.  Each answer becomes an entry of the transition table.
     """
 
     def __init__(self, labels: list[bytes], merges: list[tuple[int, int, int]]):
         self.labels = labels
-        self.cuts = {(u, v): rank for rank, (u, v, _) in enumerate(merges)}
+        self.cuts = {u << 32 | v: rank for rank, (u, v, _) in enumerate(merges)}
         self.parts = {w: (u, v, rank) for rank, (u, v, w) in enumerate(merges)}
         self.arcs: dict[bytes, int] = {}
         merged = set(self.parts)
@@ -84,60 +86,66 @@ class MergeAutomaton:
                 for end in range(1, len(label)):
                     self.arcs.setdefault(label[:end], -1)
                 self.arcs[label] = token
-        self.table: dict[tuple[int, int], bool] = {}
+        self.table: dict[int, bool] = {}
+        self.spines: tuple[dict, dict] = {}, {}
 
     def _spine(self, token: int, side: int) -> list[tuple[int, int]]:
         """The token's last (side 1) or first (side 0) parts, each with the merge that took it up."""
-        found, rank = [], len(self.cuts)
-        while True:
-            found.append((token, rank))
-            if token not in self.parts:
-                return found
-            rank, token = self.parts[token][2], self.parts[token][side]
+        spine = self.spines[side].get(token)
+        if spine is None:
+            spine, part, rank = [], token, len(self.cuts)
+            while True:
+                spine.append((part, rank))
+                if part not in self.parts:
+                    break
+                rank, part = self.parts[part][2], self.parts[part][side]
+            self.spines[side][token] = spine
+        return spine
 
     def follows(self, last: int, token: int) -> bool:
         """Whether the state after ``last`` has an arc ``token``."""
-        known = self.table.get((last, token))
+        known = self.table.get(last << 32 | token)
         if known is None:
             if len(self.table) >= REMEMBERED:
                 self.table.clear()
-            firsts = self._spine(token, 0)
-            known = self.table[last, token] = not any(
-                (cut := self.cuts.get((u, v))) is not None and cut < u_taken and cut <= v_taken
-                for u, u_taken in self._spine(last, 1) for v, v_taken in firsts)
+            cut, firsts, known = self.cuts.get, self._spine(token, 0), True
+            for u, u_taken in self._spine(last, 1):
+                for v, v_taken in firsts:
+                    rank = cut(u << 32 | v)
+                    if rank is not None and rank < u_taken and rank <= v_taken:
+                        known = False
+            self.table[last << 32 | token] = known
         return known
 
-    def _arcs_along(self, word: bytes, start: int) -> list[tuple[int, int]]:
-        """Ends and tokens of the labels that the word goes on with at ``start``, shortest first."""
-        arcs, found = self.arcs, []
-        for end in range(start + 1, len(word) + 1):
-            token = arcs.get(word[start:end])
-            if token is None:
-                break
-            if token >= 0:
-                found.append((end, token))
-        return found
-
     def encode(self, word: bytes) -> list[int]:
         """The tokens of the one accepted path that spells ``word``.
 
         Long arcs are tried first.  Only one path reaches any position, so one that leads nowhere is left for good.
         """
-        table, size = self.table, len(word)
-        path, ends, open_arcs, dead = [-1], [0], [self._arcs_along(word, 0)], set()
-        while ends[-1] < size:
-            last, arcs = path[-1], open_arcs[-1]
-            while arcs:
-                end, token = arcs.pop()
-                if end not in dead and (last < 0 or table.get((last, token)) or self.follows(last, token)):
+        arc, known, size = self.arcs.get, self.table.get, len(word)
+        path, ends, untried, dead = [-1], [0], [], set()
+        while (start := ends[-1]) < size:
+            if len(untried) < len(ends):
+                # Ends and tokens, by turns, of the labels that the word goes on with; the shortest first.
+                labels = []
+                for end in range(start + 1, size + 1):
+                    token = arc(word[start:end])
+                    if token is None:
+                        break
+                    if token >= 0:
+                        labels += end, token
+                untried.append(labels)
+            last, labels = path[-1], untried[-1]
+            while labels:
+                token, end = labels.pop(), labels.pop()
+                if end not in dead and (last < 0 or known(last << 32 | token) or self.follows(last, token)):
                     path.append(token)
                     ends.append(end)
-                    open_arcs.append(self._arcs_along(word, end))
                     break
             else:
                 dead.add(ends.pop())
                 path.pop()
-                open_arcs.pop()
+                untried.pop()
         return path[1:]
 
 
@@ -155,7 +163,8 @@ class Codec(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        packed = np.array(self.automaton.encode(word.encode()), "<u4").tobytes()
+        tokens = self.automaton.encode(word.encode())
+        packed = struct.pack(f"<{len(tokens)}I", *tokens)
         if len(word) < 64:
             self[word] = packed
         return packed
@@ -206,13 +215,17 @@ def tokens_of(spark: SparkSession, text: Column, tokenizer_dir: str | None = Non
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     shared = spark.sparkContext.broadcast(load_codec(path))
 
+    kind = pa.struct([("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
+
     @F.arrow_udf("struct<n_tokens: bigint, ids: binary, decoded: string>")
     def encoded(texts: pa.Array) -> pa.Array:
-        codec = shared.value
-        ids = [codec.encode(text.decode()) for text in iter_bytes(texts)]
-        return pa.StructArray.from_arrays(
-            [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-             pa.array(map(codec.decode, ids), pa.string())], ["n_tokens", "ids", "decoded"])
+        codec, parts = shared.value, []
+        for some in batched(iter_bytes(texts), ROWS_AT_ONCE):
+            ids = [codec.encode(text.decode()) for text in some]
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                 pa.array(map(codec.decode, ids), pa.string())], fields=list(kind)))
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return encoded(text)
 
