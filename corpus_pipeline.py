@@ -49,9 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, packed as little-endian 32-bit integers, with digests of them and of the decoded text."""
     share_library(spark)
-    coded = docs.select("doc_id", "lang", "source", bpe.tokens_of(spark, F.col("text")).alias("coded"))
-    return coded.select("doc_id", "lang", "source", "coded.n_tokens", "coded.ids", F.sha2("coded.ids", 256).alias("ids_sha256"),
-                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
+    coded = bpe.with_tokens(docs.select("doc_id", "lang", "source", "text"))
+    return coded.select("doc_id", "lang", "source", "n_tokens", "ids", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

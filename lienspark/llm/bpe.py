@@ -12,14 +12,15 @@ import json
 import os
 import re
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lienspark.llm.texts import ROWS_AT_ONCE, iter_bytes, read_documents
 
@@ -206,28 +207,29 @@ def load_codec(path: str) -> Codec:
     return Codec(MergeAutomaton(labels, [(vocab[u], vocab[v], vocab[u + v]) for u, v in pairs]), specials)
 
 
-def tokens_of(spark: SparkSession, text: Column, tokenizer_dir: str | None = None) -> Column:
-    """Encode and decode a text column: ``ids`` (packed 32-bit, little-endian), ``n_tokens`` and ``decoded``.
+def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode ``text``, which gives way to ``n_tokens``, ``ids`` (packed 32-bit, little-endian) and ``decoded``.
 
-    NULL is encoded as an empty text.  The vocabulary lies in ``tokenizer_dir``, by default the folder that the
-    environment variable TOKENIZER_DIR names.  The compiled automaton, whose size the vocabulary fixes, is broadcast.
+    NULL is encoded as an empty text; the other columns stay.  The vocabulary lies in ``tokenizer_dir``, by default the
+    folder that the environment variable TOKENIZER_DIR names.  The compiled automaton, whose size the vocabulary fixes,
+    is broadcast.  Workers hand rows back in small batches, so they hold few tokens at a time.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    shared = spark.sparkContext.broadcast(load_codec(path))
+    shared = docs.sparkSession.sparkContext.broadcast(load_codec(path))
+    others = [c for c in docs.columns if c != "text"]
 
-    kind = pa.struct([("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                ids = [codec.encode(text.decode()) for text in iter_bytes(rows["text"])]
+                tokens = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                          pa.array(map(codec.decode, ids), pa.string())]
+                yield pa.RecordBatch.from_arrays([*map(rows.column, others), *tokens], [*others, "n_tokens", "ids", "decoded"])
 
-    @F.arrow_udf("struct<n_tokens: bigint, ids: binary, decoded: string>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        codec, parts = shared.value, []
-        for some in batched(iter_bytes(texts), ROWS_AT_ONCE):
-            ids = [codec.encode(text.decode()) for text in some]
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array(map(codec.decode, ids), pa.string())], fields=list(kind)))
-        return pa.concat_arrays(parts) if parts else pa.array([], kind)
-
-    return encoded(text)
+    kept = StructType([docs.schema[c] for c in others])
+    return docs.mapInArrow(encoded, kept.add("n_tokens", "long").add("ids", "binary").add("decoded", "string"))
 
 
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -235,7 +237,6 @@ def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
     Repeated rows give repeated results; columns other than ``doc_id`` and ``text`` are not read.
     """
-    docs = read_documents(spark, tables_dir)
-    coded = docs.select("doc_id", tokens_of(spark, F.col("text"), tokenizer_dir).alias("coded"))
-    return coded.select("doc_id", "coded.n_tokens", F.sha2("coded.ids", 256).alias("ids_sha256"),
-                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
+    coded = with_tokens(read_documents(spark, tables_dir).select("doc_id", "text"), tokenizer_dir)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
