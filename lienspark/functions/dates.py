@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 # Regular expression per month format, with the year and month as groups 1 and 2.
 MONTH_PATTERNS = {
-    "MM/yyyy": (r"^(0[1-9]|1[0-2])/([0-9]{4})$", 2, 1),
-    "yyyyMM": (r"^([0-9]{4})(0[1-9]|1[0-2])$", 1, 2),
-    "MM/01/yyyy": (r"^(0[1-9]|1[0-2])/01/([0-9]{4})$", 2, 1),
+    "MM/yyyy": (r"^(0[1-9]|1[0-2])/([0-9]{4})\z", 2, 1),
+    "yyyyMM": (r"^([0-9]{4})(0[1-9]|1[0-2])\z", 1, 2),
+    "MM/01/yyyy": (r"^(0[1-9]|1[0-2])/01/([0-9]{4})\z", 2, 1),
 }
 
 

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.drop(*columns)
-
-
 def fill_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace NULLs of the given columns by constants."""
     return df.fillna(dict(values))
@@ -32,7 +29,7 @@ def approx_median(df: DataFrame, column: str, relative_error: float = 0.25):
     """Median within a relative rank error, from a mergeable quantile sketch; (value, non-NULL count)."""
     if relative_error <= 0:
         raise ValueError("relative_error must be positive")
-    accuracy = max(1, int(round(1.0 / relative_error)))
+    accuracy = max(1, math.ceil(1.0 / relative_error))
     row = df.agg(F.percentile_approx(column, 0.5, accuracy).alias("m"), F.count(column).alias("n")).first()
     return row["m"], row["n"]
 

@@ -75,33 +75,15 @@ def forest_importances(model: PipelineModel, with_agency: bool = True,
     return [(i, names[i], float(weights[i]) if i < len(weights) else 0.0) for i in range(len(names))]
 
 
-def right_sized(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
-    """Persist ``df`` with about ``rows_per_partition`` rows per partition (never more partitions than now).
-
-    Iterative learners run one Spark job per tree level; on small inputs the
-    cost is scheduling many near-empty tasks, on large ones the partitions
-    must stay bounded in size.  Sizing by the row count serves both.
-    """
-    from pyspark import StorageLevel
-
-    rows = df.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    if wanted < df.rdd.getNumPartitions():
-        df = df.coalesce(wanted)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def tune_forest(train_encoded: DataFrame, fold_col: str = "fold", num_folds: int = 5,
-                grid: dict | None = None, parallelism: int | None = None, seed: int = 42):
+                grid: dict | None = None, parallelism: int = 4, seed: int = 42):
     """Cross-validated grid search of the forest by ROC area; returns the fitted ``CrossValidatorModel``.
 
     Folds come from ``fold_col`` (assigned by key, so copies of a loan share a
-    fold); settings are fitted ``parallelism`` at a time (default: twice the
-    cluster's default parallelism, since each fit's jobs are short).
+    fold); ``parallelism`` settings are fitted at a time, and each fit keeps its
+    own copy of the training rows.
     """
     grid = FOREST_GRID if grid is None else grid
-    if parallelism is None:
-        parallelism = 2 * max(1, int(train_encoded.sparkSession.sparkContext.defaultParallelism))
     rf = random_forest(seed=seed)
     builder = ParamGridBuilder()
     for name, values in grid.items():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lienspark import layouts as L
 from lienspark.functions import read_double, read_int
@@ -64,7 +65,9 @@ def train_from_export(spark: SparkSession, export_path: str, seed: int = 42) ->
     numeric = {c: read_int(c) for c in L.NUMERIC_FEATURES if c not in L.DOUBLE_COLUMNS}
     numeric.update({c: read_double(c) for c in L.DOUBLE_COLUMNS})
     rows = with_label(drop_incomplete(raw.withColumns(numeric), [c for c in raw.columns if c != "loan_seq_no"]))
-    train, test = train_test_split(rows, key=("loan_seq_no",))
+    # Files without loan ids are split by whole rows, so copies of a row still share a side.
+    split_key = F.coalesce("loan_seq_no", F.xxhash64(*rows.columns).cast("string"))
+    train, test = train_test_split(rows.withColumn("split_key", split_key), key=("split_key",))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = M.fit_pipeline(train, M.random_forest(seed=seed), with_agency=False)
     save_model(model, storage.work_dir(spark, "export_forest"))

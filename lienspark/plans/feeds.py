@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienspark import layouts as L
+from lienspark.sources import storage
 from lienspark.sources.tables import read_table
 
 
@@ -32,6 +33,14 @@ class LoanFeeds:
             for name, (_, layout) in L.FEEDS.items()
         })
 
+    @classmethod
+    def from_staged(cls, spark: SparkSession, bases: dict[str, str]) -> "LoanFeeds":
+        """Feeds staged from text files by :func:`lienspark.sources.delimited.stage_feed`, by feed name."""
+        return cls(**{
+            name: with_layout(storage.read_versioned(spark, bases[name]), layout)
+            for name, (_, layout) in L.FEEDS.items()
+        })
+
     def loans(self, agency: str) -> DataFrame:
         return getattr(self, L.LOAN_FEEDS[agency])
 

@@ -187,7 +187,7 @@ def tune_random_forest(spark: SparkSession, tables_dir: str, grid: dict | None =
     """Mean 5-fold ROC area of every forest setting on the training side; the best is refitted and saved."""
     train, _ = _split_labelled(spark, tables_dir)
     encoding = fit_encoding(train)
-    encoded = M.right_sized(encoding.transform(train).withColumn("fold", fold_column()))
+    encoded = encoding.transform(train).withColumn("fold", fold_column()).persist(StorageLevel.MEMORY_AND_DISK)
     cv = M.tune_forest(encoded, grid=grid)
     from pyspark.ml import PipelineModel
 
@@ -223,8 +223,10 @@ def evaluate_balanced_models(rows: DataFrame, out_dir: str, grid: dict | None =
     train, test = train_test_split(with_label(rows))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     balanced = undersample(train).persist(StorageLevel.MEMORY_AND_DISK)
+    balanced.count()
+    _release(train)
     encoding = fit_encoding(balanced)
-    train_enc = M.right_sized(encoding.transform(balanced).withColumn("fold", fold_column()))
+    train_enc = encoding.transform(balanced).withColumn("fold", fold_column()).persist(StorageLevel.MEMORY_AND_DISK)
     test_enc = encoding.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
     svm = M.linear_svm().fit(train_enc)
     save_model(PipelineModel(stages=list(encoding.stages) + [svm]), f"{out_dir}/linear_svm")
@@ -234,7 +236,7 @@ def evaluate_balanced_models(rows: DataFrame, out_dir: str, grid: dict | None =
     for name, model, kind in (("linear_svm", svm, "margin"), ("random_forest", cv.bestModel, "probability")):
         q = model_quality(_score_encoded(model, test_enc, kind), "score")
         results.append((name, *[q[c] for c in QUALITY_COLUMNS]))
-    _release(train, balanced, train_enc, test_enc)
+    _release(balanced, train_enc, test_enc)
     return spark.createDataFrame(results, "model string, area_under_roc double, area_under_pr double, "
                                           "accuracy double, f1 double, weighted_f1 double")
 

@@ -63,8 +63,11 @@ def scored_requested_applicants(spark: SparkSession, tables_dir: str, model_path
 
 def preview_predictions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` scored applications by applicant id."""
-    scored = scored_applicants(spark, tables_dir)
-    return preview(scored, ["applicant_id"], n).select("applicant_id", "prediction", "verdict")
+    prepared = prepared_applicants(spark, tables_dir)
+    # The other columns settle ties between applications of one applicant.
+    first = preview(prepared, ["applicant_id", *[c for c in prepared.columns if c != "applicant_id"]], n)
+    model = load_model(train_scoring_model(spark, tables_dir))
+    return S.score_applicants(model, first).select("applicant_id", "prediction", "verdict").orderBy("applicant_id")
 
 
 _NUM = {name: (field, kind) for field, (name, kind) in L.APPLICANT_NUMERIC_FIELDS.items()}

@@ -1,11 +1,10 @@
 """The model training table: prune, fill, drop incomplete rows, store as one commit.
 
-Plan shape: the labelled table is materialised once (partitioned Parquet),
-so the two passes this job needs -- the exact median of credit_score and
-the final fill-and-filter -- read that columnar copy instead of re-running
-the joins; the median pass reads a single column.  The training table is
-then written as a new committed version, so a stopped run never replaces a
-good copy with a partial one.
+Plan shape: a first pass takes the exact median of credit_score from the
+loan feeds alone; Spark drops the label join there, since no label is read.
+The second pass writes every filled row once, partitioned by whether it is
+complete.  Training table and quarantine are the two parts of one committed
+version, so they always add up, and a stopped run replaces neither.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from lienspark.operators.clean import (
 from lienspark.operators.profile import class_counts
 from lienspark.plans import sqltext
 from lienspark.plans.feeds import LoanFeeds
-from lienspark.plans.integrate import integrate, write_integrated
+from lienspark.plans.integrate import integrate
 from lienspark.sources import storage
 
 TRAINING_SCHEMA = (
@@ -49,41 +48,33 @@ def training_rows(integrated: DataFrame, keep_extra: bool = False) -> DataFrame:
     return filled.filter(complete_rows(filled.columns))
 
 
-def incomplete_rows(integrated: DataFrame) -> DataFrame:
-    """Rows the training table drops, with the names of their NULL columns."""
-    filled = filled_training_rows(integrated)
-    return (filled.filter(~complete_rows(filled.columns))
-                  .select("agency_name", "loan_seq_no", L.LABEL_COLUMN,
-                          missing_columns(L.TRAINING_COLUMNS).alias("missing")))
-
-
 def store_training_table(spark: SparkSession, tables_dir: str, base: str | None = None,
-                         sentinel_scope: str = "column") -> tuple[DataFrame, str]:
-    """Integrate, clean and store the training table (and its quarantine) as committed versions.
+                         sentinel_scope: str = "column", feeds: LoanFeeds | None = None) -> tuple[DataFrame, str]:
+    """Integrate and clean the loans and store them as one committed version, complete and incomplete ones apart.
 
-    Returns the stored table and its base folder.  The labelled table is
-    written once, partitioned by agency and year, under the same base.
+    Returns the training table, which is the complete part, and its base
+    folder.  ``feeds`` replaces the feeds of ``tables_dir``.
     """
     base = storage.work_dir(spark, "training_table") if base is None else base.rstrip("/")
-    feeds = LoanFeeds.from_tables(spark, tables_dir)
-    integrated = write_integrated(integrate(feeds, sentinel_scope), storage.new_version_path(f"{base}/integrated"))
-    filled = filled_training_rows(integrated)
-    storage.write_versioned(filled.filter(complete_rows(filled.columns)), f"{base}/training")
-    quarantine = (filled.filter(~complete_rows(filled.columns))
-                        .select("agency_name", "loan_seq_no", L.LABEL_COLUMN,
-                                missing_columns(L.TRAINING_COLUMNS).alias("missing")))
-    storage.write_versioned(quarantine, f"{base}/quarantine")
+    feeds = LoanFeeds.from_tables(spark, tables_dir) if feeds is None else feeds
+    filled = filled_training_rows(integrate(feeds, sentinel_scope))
+    storage.write_versioned(filled.withColumn("complete", complete_rows(filled.columns)), f"{base}/loans",
+                            partition_by=["complete"])
     return read_training_table(spark, base), base
 
 
+def _stored_loans(spark: SparkSession, base: str) -> DataFrame:
+    return storage.read_versioned(spark, f"{base}/loans", f"{TRAINING_SCHEMA}, complete boolean")
+
+
 def read_training_table(spark: SparkSession, base: str) -> DataFrame:
-    return storage.read_versioned(spark, f"{base}/training", TRAINING_SCHEMA).select(*L.TRAINING_COLUMNS)
+    return _stored_loans(spark, base).filter("complete").select(*L.TRAINING_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return storage.read_versioned(
-        spark, f"{base}/quarantine",
-        "agency_name string, loan_seq_no string, serious_delinquency string, missing string")
+    """Loans that the training table leaves out, with the names of their NULL columns."""
+    return (_stored_loans(spark, base).filter("NOT complete")
+            .select("agency_name", "loan_seq_no", L.LABEL_COLUMN, missing_columns(L.TRAINING_COLUMNS).alias("missing")))
 
 
 def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:

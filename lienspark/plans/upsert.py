@@ -2,7 +2,7 @@
 
 Layout under ``base``:
 
-* ``events/``       default-event ids staged once, partitioned by the month they merge in
+* ``events/``       default-event ids, staged anew by each run, partitioned by the month they merge in
 * ``labels/through=M`` the label table (every loan-feed id, 'Y' or 'N') with all months up to M applied
 * ``merges/month=M``   the ids a later month turns to 'Y', one committed folder per merged month
 
@@ -30,6 +30,7 @@ from lienspark.sources import storage
 
 KEY = ["agency_name", "loan_seq_no"]
 INITIAL = 0
+EVENTS_SCHEMA = "agency_name string, loan_seq_no string, merge_month int"
 LABELS_SCHEMA = "agency_name string, loan_seq_no string, serious_delinquency string"
 
 
@@ -48,40 +49,34 @@ def merged_months(spark: SparkSession, base: str) -> list[int]:
                   if n.startswith("month=") and storage.committed_attempt(spark, f"{root}/{n}"))
 
 
+def _labels_through(feeds: LoanFeeds, events: DataFrame, month: int) -> DataFrame:
+    """Every loan of the feeds, 'Y' if it has an event that merges in ``month`` or earlier."""
+    defaulted = events.filter(F.col("merge_month") <= month).select(*KEY).distinct().withColumn("_y", F.lit(True))
+    return (feeds.tagged_loans(["loan_seq_no"]).distinct().join(defaulted, on=KEY, how="left")
+                 .select(*KEY, F.when(F.col("_y"), F.lit("Y")).otherwise(F.lit("N")).alias(L.LABEL_COLUMN)))
+
+
 def run_label_merges(spark: SparkSession, tables_dir: str, base: str, cutoff: int = 201012) -> None:
-    """Label from months up to ``cutoff``, then merge every later month in turn (skipping merged ones)."""
+    """Bring the labels up to date with the feeds, which hold everything delivered so far.
+
+    The months merged already (at first, those up to ``cutoff``) are labelled in one pass, which takes in new loans
+    and late rows; every later month is then merged in turn.
+    """
     feeds = LoanFeeds.from_tables(spark, tables_dir)
-    if storage.current_version(spark, f"{base}/events") is None:
-        perf = feeds.tagged_performance()
-        months = perf.select(F.coalesce(*[F.when(F.col("agency_name") == a,
-                                                 month_key("report_period", L.REPORT_PERIOD_FORMAT[a]))
-                                          for a in (L.FANNIE, L.FREDDIE)]).alias("m"))
-        last = months.agg(F.max("m")).first()[0] or cutoff + 1
-        last = max(int(last), cutoff + 1)
-        events = (perf.filter(is_default_event())
-                      .select(*KEY, _merge_month(cutoff, last).alias("merge_month"))
-                      .distinct())
-        storage.write_versioned(events, f"{base}/events", partition_by=["merge_month"])
-        all_months = sorted(r["m"] for r in months.filter(F.col("m") > cutoff).distinct().collect())
-        storage.write_text(spark, f"{base}/months.txt", ",".join(str(m) for m in (all_months or [last])))
-    events = storage.read_versioned(spark, f"{base}/events")
-    if latest_labels(spark, base)[1] is None:
-        ids = feeds.tagged_loans(["loan_seq_no"]).distinct()
-        first = events.filter(F.col("merge_month") == INITIAL).select(*KEY).withColumn("_y", F.lit(True))
-        initial = (ids.join(first, on=KEY, how="left")
-                      .select(*KEY, F.when(F.col("_y"), F.lit("Y")).otherwise(F.lit("N")).alias(L.LABEL_COLUMN)))
-        storage.write_attempt(initial, f"{base}/labels/through={cutoff}")
-    todo = [int(m) for m in storage.read_text(spark, f"{base}/months.txt").split(",") if m]
-    done = set(merged_months(spark, base))
-    # Months with event rows, from the staged partition values (one small aggregate).
-    with_events = {r[0] for r in events.select("merge_month").distinct().collect()}
-    for month in todo:
-        if month in done:
-            continue
-        if month in with_events:
-            merge_month(spark, base, events, month)
-        else:
-            storage.commit_empty_attempt(spark, f"{base}/merges/month={month}")
+    perf = feeds.tagged_performance()
+    period = F.coalesce(*[F.when(F.col("agency_name") == a, month_key("report_period", L.REPORT_PERIOD_FORMAT[a]))
+                          for a in (L.FANNIE, L.FREDDIE)])
+    months = {r["m"] for r in perf.select(period.alias("m")).filter(F.col("m") > cutoff).distinct().collect()}
+    covered = max([cutoff, latest_labels(spark, base)[0], *merged_months(spark, base)])
+    last = max([*months, cutoff + 1])
+    staged = (perf.filter(is_default_event())
+                  .select(*KEY, _merge_month(cutoff, last).alias("merge_month"))
+                  .distinct())
+    storage.write_versioned(staged.hint("rebalance", "merge_month"), f"{base}/events", partition_by=["merge_month"])
+    events = storage.read_versioned(spark, f"{base}/events", EVENTS_SCHEMA)
+    storage.write_attempt(_labels_through(feeds, events, covered), f"{base}/labels/through={covered}")
+    for month in sorted(m for m in months | {last} if m > covered):
+        merge_month(spark, base, events, month)
     compact_labels(spark, base)
 
 
@@ -90,7 +85,7 @@ def latest_labels(spark: SparkSession, base: str) -> tuple[int, str | None]:
     best = (-1, None)
     for name in storage.list_names(spark, f"{base}/labels"):
         if name.startswith("through="):
-            path = storage.committed_attempt(spark, f"{base}/labels/{name}")
+            path = storage.committed_attempt(spark, f"{base}/labels/{name}", newest=True)
             if path and int(name.split("=")[1]) > best[0]:
                 best = (int(name.split("=")[1]), path)
     return best

@@ -86,23 +86,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"could not commit {path}: it already exists")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = _jvm(spark).java.io.BufferedReader(_jvm(spark).java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def new_version_path(base: str) -> str:
     """Path of a new version folder; names sort by creation time."""
     return f"{base.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -154,20 +137,13 @@ def write_attempt(df: DataFrame, folder: str) -> str:
     return path
 
 
-def commit_empty_attempt(spark: SparkSession, folder: str) -> str:
-    """Record a unit of work that produced no rows: a new attempt holding only a commit marker."""
-    path = f"{folder.rstrip('/')}/{ATTEMPT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    write_text(spark, f"{path}/_SUCCESS", "")
-    return path
-
-
-def committed_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The first attempt under ``folder`` that Spark committed, or None.
+def committed_attempt(spark: SparkSession, folder: str, newest: bool = False) -> str | None:
+    """The first (or ``newest``) attempt under ``folder`` that Spark committed, or None.
 
     Attempts of the same unit of work hold the same rows, so any committed
     one is the unit's result; uncommitted ones are ignored.
     """
-    for name in list_names(spark, folder):
+    for name in sorted(list_names(spark, folder), reverse=newest):
         if name.startswith(ATTEMPT_PREFIX) and exists(spark, f"{folder.rstrip('/')}/{name}/_SUCCESS"):
             return f"{folder.rstrip('/')}/{name}"
     return None

@@ -3,7 +3,7 @@
 Every job keeps its checkpoint and result table under ``base``.  Running a
 job again with the same ``base`` resumes from the checkpoint: files already
 processed are skipped, state carries over, and the result reflects every
-file that has landed so far.  Static inputs are materialised once under
+file that has landed so far.  Each run stores its static inputs anew under
 ``base`` so micro-batches never re-run the joins that produce them.
 """
 
@@ -22,9 +22,8 @@ REQUEST_SCHEMA = "request_id bigint, applicant_id string, requested_at timestamp
 
 
 def _materialized(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read a static input stored at ``path``, building and committing it on first use."""
-    if storage.current_version(spark, path) is None:
-        storage.write_versioned(build(), path)
+    """Store a static input anew at ``path``, so that each run sees its latest rows, and read it."""
+    storage.write_versioned(build(), path)
     return storage.read_versioned(spark, path)
 
 
@@ -61,12 +60,11 @@ def stream_request_counts(spark: SparkSession, landing_dir: str, base: str,
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str, landing_dir: str, base: str,
-                          model_path: str | None = None, partitions: int | None = None) -> DataFrame:
+                          model_path: str | None = None) -> DataFrame:
     """One answer per streamed scoring request, from verdicts scored once with the saved model."""
     from lienspark.plans.scoring import scored_applicants
 
     verdicts = _materialized(spark, f"{base}/verdicts",
                              lambda: requests.applicant_verdicts(scored_applicants(spark, tables_dir, model_path)))
     stream = parquet_stream(spark, landing_dir, REQUEST_SCHEMA)
-    return requests.run_request_scoring(spark, stream, verdicts, f"{base}/answers", f"{base}/checkpoint",
-                                        partitions=partitions)
+    return requests.run_request_scoring(spark, stream, verdicts, f"{base}/answers", f"{base}/checkpoint")

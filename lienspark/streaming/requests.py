@@ -74,52 +74,31 @@ def _answer(requests: DataFrame, side: DataFrame) -> DataFrame:
 
 
 def run_request_scoring(spark: SparkSession, requests: DataFrame, verdicts: DataFrame, table_dir: str,
-                        checkpoint_dir: str, broadcast_limit: int = 1_000_000,
-                        partitions: int | None = None) -> DataFrame:
+                        checkpoint_dir: str) -> DataFrame:
     """Answer every streamed request once with its applicant's verdict; returns the answers so far.
 
     ``verdicts`` is a static table with one row per applicant id (see
     :func:`applicant_verdicts`), materialised beforehand so micro-batches do
-    not re-run the model.  When its row count is under ``broadcast_limit``
-    it is broadcast and the answers go to Spark's Parquet file sink, whose
-    log together with the checkpoint makes each answer land exactly once.
-    Above the limit each micro-batch is joined as an ordinary batch query,
-    where adaptive execution splits the partition of a hot applicant (one
-    test applicant makes a tenth of all requests), and written as an
-    idempotent per-batch attempt.
+    not re-run the model.  Each micro-batch is joined as an ordinary batch
+    query, where adaptive execution picks the join by measured sizes and
+    splits the partition of a hot applicant (one test applicant makes a
+    tenth of all requests), and written as an idempotent per-batch attempt.
     """
     side = verdicts.withColumnRenamed("applicant_id", "_id")
-    small = side.count() <= broadcast_limit
-    if small:
-        with state_partitions(spark, partitions):
-            query = (_answer(requests, F.broadcast(side)).writeStream.format("parquet").outputMode("append")
-                     .option("checkpointLocation", checkpoint_dir)
-                     .trigger(availableNow=True)
-                     .start(f"{table_dir}/answers"))
-        query.awaitTermination()
-    else:
-        def write(batch: DataFrame, batch_id: int) -> None:
-            changelog.write_batch(_answer(batch, side), f"{table_dir}/log", batch_id)
-
-        with state_partitions(spark, partitions):
-            query = (requests.writeStream.option("checkpointLocation", checkpoint_dir)
-                     .foreachBatch(write)
-                     .trigger(availableNow=True)
-                     .start())
-        query.awaitTermination()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(_answer(batch, side), f"{table_dir}/log", batch_id)
+
+    query = (requests.writeStream.option("checkpointLocation", checkpoint_dir)
+             .foreachBatch(write)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
     return current_answers(spark, table_dir)
 
 
 def current_answers(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All answers written so far, from whichever sink the job used."""
-    parts = []
-    if storage.exists(spark, f"{table_dir}/answers"):
-        parts.append(spark.read.schema(ANSWER_SCHEMA).parquet(f"{table_dir}/answers"))
-    if storage.exists(spark, f"{table_dir}/log"):
-        parts.append(changelog.read_log(spark, f"{table_dir}/log", ANSWER_SCHEMA))
-    if not parts:
+    """All answers written so far."""
+    if not storage.exists(spark, f"{table_dir}/log"):
         return spark.createDataFrame([], ANSWER_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return changelog.read_log(spark, f"{table_dir}/log", ANSWER_SCHEMA)
