@@ -143,3 +143,12 @@ def test_staging_a_bad_file_commits_nothing(spark, tmp_path):
     with pytest.raises(Exception):
         stage_feed(spark, folder, "fannie_acquisition", base)
     assert storage.current_version(spark, base) is None
+
+
+def test_jdbc_overwrite_matches_columns_by_name_and_keeps_long_texts(spark):
+    url = "jdbc:derby:memory:lienspark_names;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    overwrite_table(spark.createDataFrame([("x" * 300, "b")], "first string, second string"), url, "pairs", props)
+    overwrite_table(spark.createDataFrame([("d", "y" * 300)], "second string, first string"), url, "pairs", props)
+    assert [tuple(r) for r in spark.read.jdbc(url, "pairs", properties=props).select("first", "second").collect()] == [
+        ("y" * 300, "d")]
