@@ -2,8 +2,9 @@
 
 Every line gets a rank, equal for equal lines.  Prefix doubling then ranks runs of 2, 4, 8 ... lines by the ranks of
 their halves.  As ranks are hashes, a text's runs can be ranked where the text is, and only the suffixes' ranks are
-exchanged.  Suffixes that share their first lines, up to a passage's length, form an interval with one rank: its first
-member stays, and the shared lines of all others go.  Longer passages are covered by several such runs.
+exchanged.  Suffixes that share their first lines, a passage's length or more, form an interval with one rank: its
+first member stays, and the shared lines of all others go.  Longer passages are covered to their last line by several
+such runs.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ PASSAGE_WORDS = 40
 
 
 def run_ranks(text: bytes, passage_words: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rank, first and last line number of the shortest run of passage length from each line on.
+    """Rank, first and last line number of the runs that make up all runs of passage length or more.
 
+    From each line on these are the shortest such run, and the longer ones that end before the next line's shortest run
+    does: together they reach every line of a longer run without leaving it, and are at most twice as many as the lines.
     Lines without words are skipped; lines with too few words after them start no run.
     """
     lines = text.split(b"\n")
@@ -35,13 +38,17 @@ def run_ranks(text: bytes, passage_words: int = PASSAGE_WORDS) -> tuple[np.ndarr
         return np.zeros(0, np.uint64), starts, starts
     breaks = np.concatenate([[0], np.cumsum([len(line) + 1 for line in lines])])
     ranks = span_hashes(np.frombuffer(text + b"\n", np.uint8), breaks[places], breaks[places + 1] - 1)
-    length, found, size = ends[starts] - starts, np.zeros(len(starts), np.uint64), 1
+    shortest = ends[starts]
+    count = np.maximum(np.append(shortest[1:], len(places) + 1) - shortest, 1)
+    starts = np.repeat(starts, count)
+    ends = np.repeat(shortest - np.cumsum(count) + count, count) + np.arange(len(starts))
+    length, found, size = ends - starts, np.zeros(len(starts), np.uint64), 1
     while True:
         done = (length >= size) & (length < 2 * size)
         at = starts[done]
         found[done] = mix(ranks[at] * np.uint64(3) + ranks[at + length[done] - size] + length[done].astype(np.uint64))
         if length.max() < 2 * size:
-            return found, places[starts], places[ends[starts] - 1]
+            return found, places[starts], places[ends - 1]
         # A run of twice the size is ranked by its two halves.
         ranks = mix(ranks[:-size] * np.uint64(5) + ranks[size:])
         size *= 2
@@ -69,6 +76,7 @@ def _without_runs(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Arra
             np.add.at(change, first, 1)
             np.add.at(change, np.add(last, 1), -1)
             text = b"\n".join(line for line, gone in zip(lines, np.cumsum(change)) if not gone)
+            text = text if text.strip() else b""
         kept.append(text)
     return pa.array(kept, pa.binary()).cast(pa.string())
 

@@ -123,6 +123,29 @@ def test_later_copies_of_passages_go(docs):
     assert all(found[k] == own[k] for k in range(first))
 
 
+def test_passages_go_to_their_last_line(spark):
+    long, short = " ".join(f"a{k}" for k in range(45)), " ".join(f"b{k}" for k in range(10))
+    rows = [f"{long}\n{short}\nend one", f"start\n{long}\n{short}\nend two", f"{long}\n{short}\nend one", f"{long}\n\n{short}\n\n"]
+    rng = random.Random(7)
+    lines = [" ".join(f"w{k}" for _ in range(size)) for k, size in enumerate((1, 3, 8, 15, 25, 38, 41, 60))]
+    rows += ["\n".join(rng.choices(lines, k=rng.randrange(12))) for _ in range(80)]
+    seen, expected = set(), []
+    for text in rows:
+        own = [line for line in text.split("\n") if line]
+        gone = set()
+        for start in range(len(own)):
+            for end in range(start + 1, len(own) + 1):
+                run = tuple(own[start:end])
+                if len(" ".join(run).split()) >= line_dedup.PASSAGE_WORDS:
+                    gone |= set(range(start, end)) if run in seen else set()
+                    seen.add(run)
+        expected.append("\n".join(line for k, line in enumerate(own) if k not in gone))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = [r.text for r in line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert found[1:4] == ["start\nend two", "", ""]
+    assert found == expected
+
+
 def test_fingerprints_and_edited_texts(spark, docs):
     rows = fingerprints.fingerprint_with_next(docs.select("doc_id", "text")).orderBy("doc_id").collect()
     own = [t or "" for t in texts()]
