@@ -177,6 +177,31 @@ def test_license_places_and_labels(spark, tmp_path):
     assert [r.labels for r in rows[4:]] == ["lgpl-3", "bsd-3-clause"]
 
 
+def test_license_tags_short_names_and_texts(spark, tmp_path):
+    grant = 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+    rights = ("the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+              "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:\n"
+           " * 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+           " * 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+           "in the documentation and/or other materials provided with the distribution.\n * ")
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    notes = {
+        "// SPDX-License-Identifier: MIT\nimport isc": "mit", "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: Zlib": "zlib",
+        "/* SPDX-License-Identifier: EPL-2.0 */": "epl-2", "SPDX-License-Identifier: BSL-1.0.": "bsl-1", "SPDX-License-Identifier: MIT-0": "mit-0",
+        "SPDX-License-Identifier: (Apache-2.0 OR MIT) AND CC-BY-4.0": "apache-2,cc-by,mit",
+        "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0": "gpl-2", "SPDX-License-Identifier: AGPL-3.0+": "agpl-3",
+        "Licensed under MIT.": "mit", "released under the ISC": "isc", "MIT No Attribution": "mit-0", "code under CC0": "cc0-1", "WTFPL": "wtfpl",
+        "Mozilla Public License, v. 2.0": "mpl-2", f"{grant}to deal in {rights}, subject to the following conditions:": "mit",
+        f"{grant}to deal in {rights}.\n\nTHE SOFTWARE IS PROVIDED": "mit-0", f"{grant}to deal with {rights}": "ncsa",
+        f"{bsd}\nTHIS SOFTWARE IS PROVIDED": "bsd-2-clause", f"{bsd}3. Neither the name of": "bsd-3-clause", f"{bsd}3. All advertising materials": "bsd-4-clause",
+        isc: "0bsd", f"{isc}, provided that the above": "isc", "the mit students asked permission": "", "he was under the bridge": ""}
+    spark.createDataFrame(list(enumerate(notes)), "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = license_scan.scan_licenses(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert dict(zip(notes, [r.labels for r in rows])) == notes
+    assert [r.score for r in rows[:9]] == [1.0] * 9
+
+
 def test_urls(spark):
     urls = ["http://A.Example.org/es/1?x", "https://x.org/de/", "http://b.com/de/1#t", "nothing", None, "http://cheap-pills.example.net/en/4", "http://quiet.example.net/en/4"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
