@@ -18,8 +18,6 @@ from lienspark.llm.texts import iter_bytes, read_documents, shingle_hashes, word
 from lienspark.sources.tables import read_table
 
 BUCKETS = 1 << 14
-#: Trusted documents are at most so many, taken in the order of a hash of their ids.
-MOST_TRUSTED = 20_000
 #: Imagined n-grams for each bucket, spread as in the corpus, that the trusted counts start from.
 PRIOR = 8.0
 #: Mean log-likelihood ratio below which a document is dropped.
@@ -56,9 +54,8 @@ def text_counts(text: bytes, words: np.ndarray) -> tuple[int, ...]:
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
-    """Ids of the documents labelled as good, MOST_TRUSTED at most."""
-    good = labels.filter((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED)
+    """Ids of all documents labelled as good."""
+    return labels.filter((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -76,8 +73,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0][used]), pa.array(total[1][used])],
                                          ["bucket", "corpus", "trusted"])
 
-    # The ids are MOST_TRUSTED at most, so each task can hold them.
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
     rows = (marked.select("text", "trusted").mapInArrow(counted, "bucket long, corpus long, trusted long")
             .groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).toPandas())
     counts = np.zeros((2, BUCKETS))

@@ -221,6 +221,11 @@ def test_repeated_words():
         assert quality_rules.repeated_words(hashes) == len(covered)
 
 
+def test_all_trusted_documents_count(spark):
+    labels = spark.range(50_000).selectExpr("id doc_id", "int(id % 2) quality")
+    assert quality_rules.trusted_ids(labels.union(labels)).count() == 25_000
+
+
 def test_toxic_words_of_unseen_texts():
     rng = random.Random(6)
 
