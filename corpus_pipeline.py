@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienspark.llm import bpe, jaccard_join, line_dedup, mixing, toxicity
-from lienspark.llm.texts import read_documents, share_library
+from lienspark.llm.texts import document_key, read_documents, share_library
 from lienspark.sources.storage import work_dir
 from lienspark.sources.tables import read_table
 
@@ -34,11 +34,16 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id; rows of one id share their fate."""
+    """Of each group of near-duplicates, keep the document with the smallest id; missing ids come last.
+
+    Documents of one id are told apart by their texts, and of rows that repeat both, one stays.
+    """
     share_library(spark)
-    found = jaccard_join.near_duplicates(docs.select("doc_id", "text"), SHINGLE_WORDS, SIMILAR)
-    dropped = found.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays")).filter("!stays")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", document_key(docs))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")
+    found = jaccard_join.near_duplicates(keyed.select(place.alias("doc_id"), "text"), SHINGLE_WORDS, SIMILAR)
+    dropped = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id._key")
+    return keyed.dropDuplicates(["_key"]).join(dropped, "_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

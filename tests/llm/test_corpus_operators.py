@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lienspark.llm import bpe, fingerprints, jaccard_join, license_scan, line_dedup, mixing, quality_rules, secret_scan, toxicity, url_filter
 
 WORDS = "the cat sat on a mat while rain fell over old town roofs and nobody came home before dawn".split()
@@ -105,6 +106,17 @@ def test_components_equal_all_pairs(spark, docs):
     assert found == dict(enumerate(least))
 
 
+def test_one_row_of_each_group_stays(spark):
+    near = " ".join(f"w{k}" for k in range(100))
+    rows = [(1, near), (1, near), (1, f"{near} end"), (1, "other words"), (2, near), (None, near), (None, "no id"), (None, "no id"),
+            (None, f"x {near[:200]}"), (None, f"x {near[:200]}"), (3, None), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(map(tuple, corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()))
+    alone = Counter([(1, "other words"), (None, "no id"), (None, f"x {near[:200]}"), (3, None), (4, None), (5, "")])
+    assert len(alone - kept) == 0 and list((kept - alone).values()) == [1]
+    assert next(iter(kept - alone)) in {(1, near), (1, f"{near} end")}
+
+
 def test_blocked_product_finds_the_links_of_one_product():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 60, 200, dtype=np.uint64)
