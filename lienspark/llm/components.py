@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lienspark.sources.storage import work_dir
 
 
-def _stored(links: DataFrame, name: str) -> DataFrame:
-    path = work_dir(links.sparkSession, name)
-    links.write.parquet(path)
-    return links.sparkSession.read.parquet(path)
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written to a work folder and read back."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def _starred(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     centres until nothing changes; each round is stored, so a lost executor costs no earlier one.
     """
     a, b = links.columns
-    current = _stored(links.filter(f"{a} != {b}").select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    current = stored(links.filter(f"{a} != {b}").select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
                       .distinct(), "links")
     state = None
     while True:
@@ -42,6 +43,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == state:
             break
         state = now
-        current = _stored(_starred(_starred(current, larger_only=True), larger_only=False), "links")
+        current = stored(_starred(_starred(current, larger_only=True), larger_only=False), "links")
     centres = current.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return current.select(F.col("high").alias("node"), F.col("low").alias("component")).union(centres)

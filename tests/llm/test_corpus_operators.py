@@ -106,6 +106,30 @@ def test_components_equal_all_pairs(spark, docs):
     assert found == dict(enumerate(least))
 
 
+def test_large_groups_of_alike_texts_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
+    rng = random.Random(8)
+    rows = [["start", *(f"w{k}" for k in range(60))]]
+    for k in range(1, 150):  # copies of copies, so that the ends of a chain are unlike each other
+        copy = rng.choice(rows[-12:]).copy()
+        for place in rng.sample(range(40, 61), rng.choice((1, 2, 2))):
+            copy[place] = f"edit{k}"
+        rows.append(copy)
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs, 1, 94).collect()}
+    sets, least = [set(words) for words in rows], list(range(len(rows)))
+    while True:
+        before = least.copy()
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 94 * len(x | y):
+                    least[a] = least[b] = min(least[a], least[b])
+        if least == before:
+            break
+    assert 1 < len(set(least)) < 100
+    assert found == dict(enumerate(least))
+
+
 def test_one_row_of_each_group_stays(spark):
     near = " ".join(f"w{k}" for k in range(100))
     rows = [(1, near), (1, near), (1, f"{near} end"), (1, "other words"), (2, near), (None, near), (None, "no id"), (None, "no id"),
