@@ -20,6 +20,8 @@ from lienspark.sources.tables import read_table
 BUCKETS = 1 << 14
 #: Imagined n-grams for each bucket, spread as in the corpus, that the trusted counts start from.
 PRIOR = 8.0
+#: Trusted documents that are counted, about so many at most; their ids are sent to every task.
+TRUSTED = 100_000
 #: Mean log-likelihood ratio below which a document is dropped.
 THRESHOLD = -0.065
 
@@ -53,13 +55,20 @@ def text_counts(text: bytes, words: np.ndarray) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def trusted_ids(labels: DataFrame) -> DataFrame:
-    """Ids of all documents labelled as good."""
-    return labels.filter((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+def trusted_ids(labels: DataFrame, limit: int | None = TRUSTED) -> DataFrame:
+    """Ids of documents labelled as good: all, or an even share of about ``limit``, ready to be sent to every task."""
+    good = labels.filter((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    if limit is None:
+        return good
+    share = min(1.0, limit / max(1, good.count()))
+    return F.broadcast(good.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(share * (1 << 20))))
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """For each bucket, the log of its share in trusted documents over its share in all documents."""
+    """For each bucket, the log of its share in trusted documents over its share in all documents.
+
+    With the ids of all trusted documents, however many, texts are shuffled to meet them.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, BUCKETS), np.int64)
@@ -73,7 +82,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0][used]), pa.array(total[1][used])],
                                          ["bucket", "corpus", "trusted"])
 
-    marked = docs.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
     rows = (marked.select("text", "trusted").mapInArrow(counted, "bucket long, corpus long, trusted long")
             .groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).toPandas())
     counts = np.zeros((2, BUCKETS))

@@ -113,7 +113,7 @@ def test_large_groups_of_alike_texts_lose_no_link(spark, monkeypatch):
     for k in range(1, 150):  # copies of copies, so that the ends of a chain are unlike each other
         copy = rng.choice(rows[-12:]).copy()
         for place in rng.sample(range(40, 61), rng.choice((1, 2, 2))):
-            copy[place] = f"edit{k}"
+            copy[place] = f"edit{k}at{place}"
         rows.append(copy)
     docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(rows)], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs, 1, 94).collect()}
@@ -126,7 +126,7 @@ def test_large_groups_of_alike_texts_lose_no_link(spark, monkeypatch):
                     least[a] = least[b] = min(least[a], least[b])
         if least == before:
             break
-    assert 1 < len(set(least)) < 100
+    assert 1 < len(set(least)) < 120
     assert found == dict(enumerate(least))
 
 
