@@ -41,6 +41,24 @@ def share_library(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", LIBRARY_ROOT)
 
 
+def most_frequent(counts: DataFrame, limit: int, column: str = "times") -> tuple[np.ndarray, np.ndarray]:
+    """The keys seen most often, ``limit`` at most, in ascending order, and what ``column`` holds for them.
+
+    ``counts`` has one row for each ``key``, with how many ``times`` it was seen.
+    """
+    step = F.floor(F.log2("times") * 8)
+    total, least = 0, None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > limit:
+            break
+        least = row["step"]
+    rows = counts.filter(step >= least if least is not None else F.lit(False)).select("key", column).toArrow()
+    keys, values = rows["key"].to_numpy(), rows[column].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 def iter_bytes(texts: pa.Array) -> Iterator[bytes]:
     """The texts of one Arrow batch as UTF-8; NULL counts as an empty text."""
     data = texts.cast(pa.large_binary())
