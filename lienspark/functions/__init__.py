@@ -15,12 +15,12 @@ from lienspark.functions.codes import (
     sentinels_to_unknown,
     slice_text,
 )
-from lienspark.functions.dates import month_key, year_from_month
+from lienspark.functions.dates import month_key, month_number, month_start, year_from_month
 from lienspark.functions.hashing import uniform
 from lienspark.functions.numbers import read_double, read_int, read_number
 
 __all__ = [
     "bucket_borrowers", "decode_prediction", "normalize_freddie_borrowers", "normalize_purpose", "recode",
     "replace_spaces", "sentinels_to_null", "sentinels_to_unknown", "slice_text",
-    "month_key", "year_from_month", "uniform", "read_double", "read_int", "read_number",
+    "month_key", "month_number", "month_start", "year_from_month", "uniform", "read_double", "read_int", "read_number",
 ]

@@ -36,3 +36,15 @@ def month_key(c: str | Column, fmt: str) -> Column:
     """Month as the integer yyyymm, or NULL when the text does not match ``fmt``."""
     year, month = _parts(c, fmt)
     return year * 100 + month
+
+
+def month_number(c: str | Column, fmt: str) -> Column:
+    """Months since year 0, so that neighbouring calendar months differ by one, or NULL as in :func:`month_key`."""
+    year, month = _parts(c, fmt)
+    return year * 12 + month - 1
+
+
+def month_start(number: str | Column) -> Column:
+    """First day of a month given as months since year 0."""
+    col = F.col(number) if isinstance(number, str) else number
+    return F.make_date(F.floor(col / 12).cast("int"), (col % 12 + 1).cast("int"), F.lit(1))

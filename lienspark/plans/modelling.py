@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lienspark import layouts as L
 from lienspark.functions import decode_prediction
 from lienspark.operators import models as M
+from lienspark.operators.clean import drop_incomplete
 from lienspark.operators.features import category_levels, encoded_array, fit_encoding, with_label
 from lienspark.operators.metrics import confusion_metrics, curve_areas, model_quality
 from lienspark.operators.sampling import (
@@ -29,6 +30,7 @@ from lienspark.operators.sampling import (
 from lienspark.plans import sqltext
 from lienspark.plans.training_table import store_training_table
 from lienspark.sources import storage
+from lienspark.sources.jdbc import read_whole_table
 from lienspark.sources.models import load_model, save_model
 
 QUALITY_COLUMNS = ["area_under_roc", "area_under_pr", "accuracy", "f1", "weighted_f1"]
@@ -241,6 +243,27 @@ def evaluate_balanced_models(rows: DataFrame, out_dir: str, grid: dict | None =
                                           "accuracy double, f1 double, weighted_f1 double")
 
 
+def train_from_database(spark: SparkSession, url: str, table: str, properties: dict, out_dir: str | None = None,
+                        grid: dict | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Train and evaluate as :func:`train_and_evaluate` does, from a stored table alone.
+
+    The table has the training table's 18 columns.  It is read once, in
+    parallel, without its incomplete rows, into a work folder that all later
+    passes use.  Models are saved under ``out_dir``.
+    """
+    rows = read_whole_table(spark, url, table, properties, "credit_score",
+                            num_partitions or spark.sparkContext.defaultParallelism)
+    names = {c.lower(): c for c in rows.columns}  # some databases give names in upper case
+    rows = drop_incomplete(rows.select(*[F.col(names[c]).alias(c) for c in L.TRAINING_COLUMNS]), L.TRAINING_COLUMNS)
+    out_dir = storage.work_dir(spark, "train_from_database") if out_dir is None else out_dir
+    copy = storage.work_dir(spark, "database_rows")
+    rows.write.parquet(copy)
+    rows = spark.read.parquet(copy)
+    sizes = rows.agg(F.count_if(split_side() == "train").alias("train"), F.count_if(split_side() == "test").alias("test")).first()
+    return evaluate_balanced_models(rows, out_dir, grid).withColumns({
+        "train_rows": F.lit(sizes["train"]).cast("long"), "test_rows": F.lit(sizes["test"]).cast("long")})
+
+
 def save_and_reload_model(spark: SparkSession, tables_dir: str, overwrite: bool = False) -> DataFrame:
     """Fit the forest, save it with its encoding, load it back, and score every training row with both copies."""
     rows = with_label(training_input(spark, tables_dir))

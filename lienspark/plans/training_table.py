@@ -9,6 +9,8 @@ version, so they always add up, and a stopped run replaces neither.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lienspark import layouts as L
@@ -23,8 +25,9 @@ from lienspark.operators.clean import (
 from lienspark.operators.profile import class_counts
 from lienspark.plans import sqltext
 from lienspark.plans.feeds import LoanFeeds
-from lienspark.plans.integrate import integrate
+from lienspark.plans.integrate import INTEGRATED_SCHEMA, integrate
 from lienspark.sources import storage
+from lienspark.sources.delimited import read_feed_files
 
 TRAINING_SCHEMA = (
     "loan_seq_no string, agency_name string, channel string, original_interest_rate double, original_upb int, "
@@ -49,26 +52,46 @@ def training_rows(integrated: DataFrame, keep_extra: bool = False) -> DataFrame:
 
 
 def store_training_table(spark: SparkSession, tables_dir: str, base: str | None = None,
-                         sentinel_scope: str = "column", feeds: LoanFeeds | None = None) -> tuple[DataFrame, str]:
+                         sentinel_scope: str = "column", feeds: LoanFeeds | None = None, keep_extra: bool = False,
+                         threshold: int = L.DELINQUENCY_THRESHOLD,
+                         codes: Sequence[str] = tuple(L.DEFAULT_ZERO_BALANCE_CODES)) -> tuple[DataFrame, str]:
     """Integrate and clean the loans and store them as one committed version, complete and incomplete ones apart.
 
     Returns the training table, which is the complete part, and its base
-    folder.  ``feeds`` replaces the feeds of ``tables_dir``.
+    folder.  ``feeds`` replaces the feeds of ``tables_dir``.  ``keep_extra``
+    keeps the six columns that models don't use; ``threshold`` and ``codes``
+    tell which performance rows are default events.
     """
     base = storage.work_dir(spark, "training_table") if base is None else base.rstrip("/")
     feeds = LoanFeeds.from_tables(spark, tables_dir) if feeds is None else feeds
-    filled = filled_training_rows(integrate(feeds, sentinel_scope))
+    filled = filled_training_rows(integrate(feeds, sentinel_scope, threshold, codes), keep_extra)
     storage.write_versioned(filled.withColumn("complete", complete_rows(filled.columns)), f"{base}/loans",
                             partition_by=["complete"])
-    return read_training_table(spark, base), base
+    return read_training_table(spark, base, keep_extra), base
+
+
+def training_table_from_files(spark: SparkSession, paths: Mapping[str, str], base: str | None = None,
+                              keep_extra: bool = True, threshold: int = L.DELINQUENCY_THRESHOLD,
+                              codes: Sequence[str] = tuple(L.DEFAULT_ZERO_BALANCE_CODES)) -> DataFrame:
+    """From the agencies' text files to the stored training table in one run.
+
+    ``paths`` names the folder or files of each of the four feeds.  A line
+    whose field count differs from the feed's layout fails the run, and the
+    table stored before stays current.
+    """
+    feeds = LoanFeeds(**{name: read_feed_files(spark, paths[name], name) for name in L.FEEDS})
+    table, _ = store_training_table(spark, "", base, feeds=feeds, keep_extra=keep_extra, threshold=threshold, codes=codes)
+    return table
 
 
-def _stored_loans(spark: SparkSession, base: str) -> DataFrame:
-    return storage.read_versioned(spark, f"{base}/loans", f"{TRAINING_SCHEMA}, complete boolean")
+def _stored_loans(spark: SparkSession, base: str, keep_extra: bool = False) -> DataFrame:
+    schema = INTEGRATED_SCHEMA if keep_extra else TRAINING_SCHEMA
+    return storage.read_versioned(spark, f"{base}/loans", f"{schema}, complete boolean")
 
 
-def read_training_table(spark: SparkSession, base: str) -> DataFrame:
-    return _stored_loans(spark, base).filter("complete").select(*L.TRAINING_COLUMNS)
+def read_training_table(spark: SparkSession, base: str, keep_extra: bool = False) -> DataFrame:
+    columns = L.INTEGRATED_COLUMNS if keep_extra else L.TRAINING_COLUMNS
+    return _stored_loans(spark, base, keep_extra).filter("complete").select(*columns)
 
 
 def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -115,6 +138,13 @@ def training_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The training table.
 BUILD_TRAINING_TABLE_SQL = sqltext.training()
 
+# The training table with the six columns that models don't use; their NULLs drop rows too.
+TRAINING_TABLE_WITH_EXTRAS_SQL = (
+    f"WITH i AS ({sqltext.integrated()}), m AS (SELECT quantile_disc(credit_score, 0.5) AS med FROM i), "
+    f"f AS (SELECT * REPLACE (coalesce(mip, 0) AS mip, coalesce(credit_score, (SELECT med FROM m)) AS credit_score) FROM i) "
+    f"SELECT {', '.join(L.INTEGRATED_COLUMNS)} FROM f WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in L.INTEGRATED_COLUMNS)
+)
+
 # Rows dropped by the training table, with their NULL columns.
 INCOMPLETE_LOANS_SQL = (
     f"WITH i AS ({sqltext.integrated()}), m AS (SELECT quantile_disc(credit_score, 0.5) AS med FROM i), "

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "fannie_acquisition", "fannie_performance", "freddie_origination", "freddie_performance",
-    "applicants", "score_requests",
+    "applicants", "score_requests", "fannie_performance_update", "funded_applications",
 ]
 
 
@@ -76,6 +76,8 @@ def assert_same_rows(df, con, sql, digits: int = 9):
     b = con.execute(sql).df()
     assert list(a.columns) == list(b.columns)
     for c in a.columns:
+        if b[c].dtype.kind == "M" and a[c].dtype.kind == "O":  # dates
+            a[c] = pd.to_datetime(a[c]).astype(b[c].dtype)
         if a[c].dtype.kind == "f" or b[c].dtype.kind == "f":
             a[c] = a[c].astype(float).round(digits)
             b[c] = b[c].astype(float).round(digits)

@@ -4,9 +4,11 @@ import pytest
 
 from lienspark.plans import (
     harmonizing as H,
+    histories as HI,
     integrate as I,
     labelling as LB,
     modelling as MD,
+    monitoring as MO,
     reports as R,
     scoring as SC,
     training_table as TT,
@@ -36,6 +38,11 @@ CASES = [
     (H.union_loan_feeds, H.UNION_COMMON_SQL),
     (H.fannie_with_underscores, H.UNDERSCORE_SPACES_SQL),
     (H.freddie_id_vintage, H.LOAN_ID_VINTAGE_SQL),
+    (HI.delinquency_roll_rates, HI.DELINQUENCY_ROLL_RATES_SQL),
+    (HI.servicer_transfer_report, HI.SERVICER_TRANSFER_REPORT_SQL),
+    (HI.liquidation_losses, HI.LIQUIDATION_LOSSES_SQL),
+    (HI.default_risk_by_months_on_book, HI.DEFAULT_RISK_SQL),
+    (MO.applicant_drift, MO.APPLICANT_DRIFT_SQL),
     (LB.default_event_rows, LB.DEFAULT_EVENTS_SQL),
     (LB.defaulted_loan_ids, LB.DEFAULTED_LOANS_SQL),
     (LB.labelled_loan_rows, LB.ATTACH_LABELS_SQL),

@@ -95,7 +95,7 @@ def test_rate_stream_counts_each_default_once_across_compactions(spark, tmp_path
     assert got == {("fannie", 2001): (3, 3), ("fannie", 2002): (1, 0), ("freddie", 2001): (1, 0)}
 
 
-def test_request_scoring_both_join_paths(spark, tmp_path):
+def test_each_request_is_answered_once(spark, tmp_path):
     rows = [(i, "HOT" if i % 3 else ("C" if i % 2 else None), f"2019-01-01 0{i % 10}:00:00") for i in range(30)]
     df = spark.createDataFrame(rows, "request_id bigint, applicant_id string, t string") \
         .select("request_id", "applicant_id", F.to_timestamp("t").alias("requested_at"),
@@ -103,19 +103,13 @@ def test_request_scoring_both_join_paths(spark, tmp_path):
     verdicts = spark.createDataFrame([("HOT", "NO DEFAULT", None), ("C", None, "credit_score")],
                                      "applicant_id string, verdict string, reason string")
     schema = "request_id bigint, applicant_id string, requested_at timestamp, received_at timestamp"
-    results = []
-    for limit in (1_000_000, 0):
-        landing = str(tmp_path / f"in{limit}")
-        df.filter("request_id < 15").write.parquet(landing + "/a")
-        first = requests.run_request_scoring(spark, parquet_stream(spark, landing + "/*", schema), verdicts,
-                                             str(tmp_path / f"t{limit}"), str(tmp_path / f"c{limit}"), limit)
-        assert first.count() == 15
-        df.filter("request_id >= 15").write.parquet(landing + "/b")
+    landing = str(tmp_path / "in")
+    for part, (wanted, total) in enumerate((("request_id < 15", 15), ("request_id >= 15", 30))):
+        df.filter(wanted).write.parquet(f"{landing}/{part}")
         out = requests.run_request_scoring(spark, parquet_stream(spark, landing + "/*", schema), verdicts,
-                                           str(tmp_path / f"t{limit}"), str(tmp_path / f"c{limit}"), limit)
-        results.append(sorted(out.select("request_id", "verdict", "reason").collect()))
-    assert results[0] == results[1]
-    answers = {r.request_id: (r.verdict, r.reason) for r in results[0]}
+                                           str(tmp_path / "t"), str(tmp_path / "c"))
+        assert out.count() == total
+    answers = {r.request_id: (r.verdict, r.reason) for r in out.collect()}
     assert len(answers) == 30
     assert answers[1] == ("NO DEFAULT", None)
     assert answers[3] == (None, "credit_score")
