@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lienspark.llm.components import connected_components, stored
-from lienspark.llm.texts import document_key, iter_bytes, mix, read_documents, shingle_hashes, word_hashes
+from lienspark.llm.texts import document_key, iter_bytes, mix, most_frequent, read_documents, shingle_hashes, word_hashes
 from lienspark.sources.storage import work_dir
 
 SHINGLE_WORDS = 3
@@ -75,21 +75,11 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
                     held, size = [], 0
         yield lot()
 
-    path = work_dir(docs.sparkSession, "shingle-counts")
-    (docs.select("text").mapInArrow(counted, "shingle long, times long").groupBy("shingle")
-     .agg(F.sum("times").alias("times")).write.parquet(path))
-    counts = docs.sparkSession.read.parquet(path)
-    # How many shingles are seen how often tells from which count on they are MOST_FREQUENT at most.
-    total, least = 0, 1 << 62
-    for times, many in sorted(counts.groupBy(F.least("times", F.lit(1 << 14))).count().collect(), reverse=True):
-        total += many
-        if total > MOST_FREQUENT:
-            break
-        least = times
-    rows = counts.filter(F.col("times") >= least).toArrow()
-    hashes, times = rows["shingle"].to_numpy().view(np.uint64), rows["times"].to_numpy()
-    order = np.argsort(hashes)
-    return hashes[order], times[order]
+    counts = (docs.select("text").mapInArrow(counted, "shingle long, times long")
+              .groupBy(F.col("shingle").alias("key")).agg(F.sum("times").alias("times")))
+    hashes, times = most_frequent(stored(counts, "shingle-counts"), MOST_FREQUENT)
+    order = np.argsort(hashes.view(np.uint64))
+    return hashes.view(np.uint64)[order], times[order]
 
 
 def first_shingles(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], similar: int) -> tuple[np.ndarray, int]:

@@ -9,6 +9,7 @@ Words are lower-case runs of ASCII letters, digits and all other characters; any
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,6 +203,11 @@ def signature_rules() -> list[tuple[str, str, int, float, str]]:
     return rules
 
 
+def most_words(patterns: Iterable[str]) -> int:
+    """Words that the longest match of any of the patterns can have, at most."""
+    return max(p.count(" ") + 1 + sum(map(int, re.findall(r"\{\d+,(\d+)\}", p))) for p in patterns)
+
+
 def mention_pattern() -> str:
     """What every text with a detection contains: the word "license", or the fixed words that another rule starts with."""
     starts = {"released under"}
@@ -246,11 +252,13 @@ def detections(text: Column) -> Column:
     table = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(fields, rule)]) for rule in rules])
     keywords = sorted({r[0] for r in rules})
     of_texts = sorted({_keyword(text) for _, text in _listed(TEXTS)})
+    window_of_text = most_words(r[1] for r in rules)
+    window_of_name = most_words(r[1] for r in rules if r[0] not in of_texts)
     words = F.filter(F.split(F.lower(text), f"{_GAP}+"), lambda w: w != "")
 
     def found_at(words: Column, place: Column) -> Column:
         keyword = F.element_at(words, place + 1)
-        window = F.array_join(F.slice(words, place + 1, F.when(keyword.isin(of_texts), 110).otherwise(20)), " ")
+        window = F.array_join(F.slice(words, place + 1, F.when(keyword.isin(of_texts), window_of_text).otherwise(window_of_name)), " ")
         tried = F.filter(table, lambda r: (r["keyword"] == keyword) & F.regexp_like(window, r["pattern"]))
         return F.transform(tried, lambda r: F.struct(
             place.alias("start"),
@@ -278,7 +286,6 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     phrase = {label: rf"(?<!{_WORD}){words.replace(' ', f'{_GAP}+')}(?!{_WORD})" for words, label in PHRASES.items()}
     any_phrase = f"(?:{'|'.join(phrase.values())})"
     mentioned = F.regexp_like(text, F.lit(MENTION))
-    first = F.regexp_instr(text, F.lit(f"(?i){any_phrase}"))
     has_phrase = F.col("n_base") > 0
     base = F.array_compact(F.array(*[F.when(has_phrase & F.regexp_like(text, F.lit(f"(?i){p}")), F.lit(label))
                                      for label, p in phrase.items()]))
@@ -287,7 +294,7 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = docs.withColumn("n_base", places.cast("long"))
     found = docs.select(
         "doc_id", count_words(text).alias("n_words"), "n_base",
-        F.when(has_phrase, count_words(F.substring(text, F.lit(1), first - 1))).alias("first_word"),
+        F.when(has_phrase, count_words(F.regexp_extract(text, f"(?is)^(.*?){any_phrase}", 1))).alias("first_word"),
         F.when(has_phrase, count_words(F.regexp_extract(text, f"(?is)^(.*){any_phrase}", 1))).alias("last_word"),
         base.alias("base"), F.coalesce(detections(text), F.array()).alias("found"),
         F.when(F.regexp_like(text, F.lit("(?i)spdx")), spdx_labels(text)).otherwise(F.array()).alias("tagged"))

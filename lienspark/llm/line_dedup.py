@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lienspark.llm.texts import document_key, iter_bytes, mix, read_documents, span_hashes
 from lienspark.sources.storage import work_dir
 
-#: Repeated runs with fewer words than this stay: headings, menu lines, short answers.
+#: Unless the caller says otherwise, repeated runs with fewer words stay: headings, menu lines, short answers.
 PASSAGE_WORDS = 40
 
 
@@ -54,11 +54,11 @@ def run_ranks(text: bytes, passage_words: int = PASSAGE_WORDS) -> tuple[np.ndarr
         size *= 2
 
 
-def _ranked(texts: pa.Array) -> pa.Array:
+def _ranked(texts: pa.Array, passage_words: int) -> pa.Array:
     run = pa.struct([("rank", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
     counts, parts = [0], []
     for text in iter_bytes(texts):
-        parts.append(run_ranks(text))
+        parts.append(run_ranks(text, passage_words))
         counts.append(counts[-1] + len(parts[-1][0]))
     columns = [np.concatenate([p[k] for p in parts]) if parts else np.zeros(0) for k in range(3)]
     values = pa.StructArray.from_arrays([pa.array(columns[0].astype(np.uint64).view(np.int64)),
@@ -81,13 +81,17 @@ def _without_runs(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Arra
     return pa.array(kept, pa.binary()).cast(pa.string())
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Runs that stand earlier, in the order of ``doc_id``, text and line: ``_key``, and lists of first and last lines.
 
     ``_key`` identifies a document by id and text, so repeated rows count as one document.
     """
     spark = docs.sparkSession
-    ranked = F.arrow_udf(_ranked, "array<struct<rank: long, first: int, last: int>>")(F.col("text"))
+
+    def runs_of(texts: pa.Array) -> pa.Array:
+        return _ranked(texts, passage_words)
+
+    ranked = F.arrow_udf(runs_of, "array<struct<rank: long, first: int, last: int>>")(F.col("text"))
     path = work_dir(spark, "line-runs")
     (docs.select("doc_id", document_key(docs).alias("_key"), F.explode(ranked).alias("run"))
      .select("doc_id", "_key", "run.*").write.parquet(path))
@@ -98,13 +102,15 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return later.groupBy("_key").agg(F.collect_list("first").alias("_firsts"), F.collect_list("last").alias("_lasts"))
 
 
-def without_repeated_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, drop_emptied: bool = False, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` with all later copies of repeated passages cut from ``text``; every other column stays.
 
+    Passages are runs of whole lines with ``passage_words`` words or more; shorter ones stay.
+
     A text that only repeats others becomes empty, or goes with ``drop_emptied``; texts that had no words stay.  Where
     a passage follows itself, one copy stays.  NULL stays NULL.
     """
-    runs = repeated_runs(docs)
+    runs = repeated_runs(docs, passage_words)
     cut = F.arrow_udf(_without_runs, "string")(F.col("docs.text"), F.col("runs._firsts"), F.col("runs._lasts"))
     joined = docs.alias("docs").join(runs.alias("runs"), document_key(docs) == F.col("runs._key"), "left")
     text = F.when(F.col("docs.text").isNotNull(), cut).alias("text")

@@ -159,6 +159,14 @@ def test_later_copies_of_passages_go(docs):
     assert all(found[k] == own[k] for k in range(first))
 
 
+def test_the_shortest_passage_is_a_parameter(spark):
+    docs = spark.createDataFrame([(1, "one\ntwo words\nthree"), (2, "own\ntwo words\nthree\nend"), (3, "three")], "doc_id long, text string")
+    cut = lambda words: [r.text for r in line_dedup.without_repeated_lines(docs, passage_words=words).orderBy("doc_id").collect()]
+    assert cut(3) == ["one\ntwo words\nthree", "own\nend", "three"]
+    assert cut(1) == ["one\ntwo words\nthree", "own\nend", ""]
+    assert cut(4)[1:] == ["own\ntwo words\nthree\nend", "three"]
+
+
 def test_passages_go_to_their_last_line(spark):
     long, short = " ".join(f"a{k}" for k in range(45)), " ".join(f"b{k}" for k in range(10))
     rows = [f"{long}\n{short}\nend one", f"start\n{long}\n{short}\nend two", f"{long}\n{short}\nend one", f"{long}\n\n{short}\n\n"]
@@ -213,6 +221,33 @@ def test_license_places_and_labels(spark, tmp_path):
     assert [r.labels for r in rows[4:]] == ["lgpl-3", "bsd-3-clause"]
 
 
+def test_license_places_equal_a_word_by_word_search(spark, tmp_path):
+    rng = random.Random(9)
+    parts = ["under", "the", "MIT", "license", "apache", "version", "2", "cc", "by", "nc", "\U0001f937", "é", "mit\u00e9"]
+    phrases = {**license_scan.PHRASES, "under the mit license\x00": "mit"}
+    notes = []
+    for _ in range(300):
+        words = [w for _ in range(rng.randrange(9)) for w in rng.choice([[rng.choice(parts)], rng.choice(list(phrases)).split()])]
+        notes.append("".join(f"{w}{rng.choice((' ', ', ', '-', chr(10)))}" for w in words))
+    notes.append("\U0001f937" * 6 + " a b under the MIT license")
+    spark.createDataFrame(list(enumerate(notes)), "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in license_scan.scan_licenses(spark, str(tmp_path)).collect()}
+    for k, text in enumerate(notes):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        found = [(i, label) for phrase, label in license_scan.PHRASES.items() for i in range(len(words))
+                 if words[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in found]
+        assert (rows[k].n_words, rows[k].n_base, rows[k].first_word, rows[k].last_word, rows[k].base_labels) == (
+            len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(sorted({l for _, l in found}))), text
+
+
+def test_long_statements_are_read_to_their_end(spark, tmp_path):
+    text = ("licensed under the terms of the GNU Lesser General Public License as published by the Free Software Foundation "
+            "either version 3 of it")
+    spark.createDataFrame([(1, text)], "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert license_scan.scan_licenses(spark, str(tmp_path)).first().labels == "lgpl-3"
+
+
 def test_license_tags_short_names_and_texts(spark, tmp_path):
     grant = 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
     rights = ("the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
