@@ -76,20 +76,24 @@ def forest_importances(model: PipelineModel, with_agency: bool = True,
 
 
 def tune_forest(train_encoded: DataFrame, fold_col: str = "fold", num_folds: int = 5,
-                grid: dict | None = None, parallelism: int = 4, seed: int = 42):
+                grid: dict | None = None, parallelism: int | None = None, seed: int = 42):
     """Cross-validated grid search of the forest by ROC area; returns the fitted ``CrossValidatorModel``.
 
     Folds come from ``fold_col`` (assigned by key, so copies of a loan share a
-    fold); ``parallelism`` settings are fitted at a time, and each fit keeps its
-    own copy of the training rows.
+    fold); ``parallelism`` settings are fitted at a time, two for each core
+    unless given, as their short jobs leave cores idle in between.  Each fit
+    keeps its own copy of the training rows.
     """
     grid = FOREST_GRID if grid is None else grid
     rf = random_forest(seed=seed)
     builder = ParamGridBuilder()
     for name, values in grid.items():
         builder = builder.addGrid(rf.getParam(name), values)
+    settings = builder.build()
+    if parallelism is None:
+        parallelism = min(len(settings), 2 * train_encoded.sparkSession.sparkContext.defaultParallelism)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=builder.build(), evaluator=evaluator,
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=settings, evaluator=evaluator,
                         numFolds=num_folds, foldCol=fold_col, parallelism=parallelism, seed=seed)
     return cv.fit(train_encoded)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lienspark import layouts as L
 from lienspark.functions import read_double, read_int
@@ -58,13 +59,15 @@ def read_exported_training_csv(spark: SparkSession, tables_dir: str) -> DataFram
 def train_from_export(spark: SparkSession, export_path: str, seed: int = 42) -> DataFrame:
     """Fit a 100-tree forest on the export's 70% side (by loan id) and report held-out quality.
 
+    Files without loan ids are split by the whole row, so that copies of a row stay together.
     The encoding and the forest are saved together as one model folder.
     """
     raw = read_training_csv(spark, export_path).drop("agency_name", "originate_year")
     numeric = {c: read_int(c) for c in L.NUMERIC_FEATURES if c not in L.DOUBLE_COLUMNS}
     numeric.update({c: read_double(c) for c in L.DOUBLE_COLUMNS})
     rows = with_label(drop_incomplete(raw.withColumns(numeric), [c for c in raw.columns if c != "loan_seq_no"]))
-    train, test = train_test_split(rows, key=("loan_seq_no",))
+    row = F.md5(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in raw.columns if c != "loan_seq_no"]))
+    train, test = train_test_split(rows, key=(F.coalesce("loan_seq_no", row),))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = M.fit_pipeline(train, M.random_forest(seed=seed), with_agency=False)
     save_model(model, storage.work_dir(spark, "export_forest"))

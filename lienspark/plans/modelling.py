@@ -189,7 +189,7 @@ def tune_random_forest(spark: SparkSession, tables_dir: str, grid: dict | None =
     """Mean 5-fold ROC area of every forest setting on the training side; the best is refitted and saved."""
     train, _ = _split_labelled(spark, tables_dir)
     encoding = fit_encoding(train)
-    encoded = encoding.transform(train).withColumn("fold", fold_column()).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = encoding.transform(train).withColumn("fold", fold_column()).hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     cv = M.tune_forest(encoded, grid=grid)
     from pyspark.ml import PipelineModel
 
@@ -228,7 +228,8 @@ def evaluate_balanced_models(rows: DataFrame, out_dir: str, grid: dict | None =
     balanced.count()
     _release(train)
     encoding = fit_encoding(balanced)
-    train_enc = encoding.transform(balanced).withColumn("fold", fold_column()).persist(StorageLevel.MEMORY_AND_DISK)
+    # Partitions sized by the rows: every fit runs many short jobs over them.
+    train_enc = encoding.transform(balanced).withColumn("fold", fold_column()).hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     test_enc = encoding.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
     svm = M.linear_svm().fit(train_enc)
     save_model(PipelineModel(stages=list(encoding.stages) + [svm]), f"{out_dir}/linear_svm")
