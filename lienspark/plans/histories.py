@@ -133,7 +133,7 @@ def default_risk_by_months_on_book(spark: SparkSession, tables_dir: str) -> Data
         spark, tables_dir, ["loan_seq_no", "report_period", "cur_delinquency", "zero_balance_code"]))
 
 
-def _months(columns: str, update: bool = False) -> str:
+def months_sql(columns: str, update: bool = False) -> str:
     """Both feeds' rows with a readable month, as months since year 0."""
     fannie = ("CASE WHEN regexp_matches(report_period, '^(0[1-9]|1[0-2])/01/[0-9]{4}$') "
               "THEN CAST(substr(report_period, 7, 4) AS INTEGER) * 12 + CAST(substr(report_period, 1, 2) AS INTEGER) - 1 END")
@@ -152,7 +152,7 @@ _CODES = sqltext.in_list(L.DEFAULT_ZERO_BALANCE_CODES)
 
 # Moves between the stages of neighbouring months; the stage with the smallest rank holds for a month.
 DELINQUENCY_ROLL_RATES_SQL = f"""
-WITH p AS ({_months('loan_seq_no, cur_delinquency, zero_balance_code')}),
+WITH p AS ({months_sql('loan_seq_no, cur_delinquency, zero_balance_code')}),
 s AS (SELECT agency_name, loan_seq_no, month, min(CASE WHEN zero_balance_code IN ({_CODES}) THEN '0loss'
   WHEN zero_balance_code IS NOT NULL THEN '1closed' WHEN cur_delinquency = 'R' OR {_LATE} >= 3 THEN '290+'
   WHEN {_LATE} = 2 THEN '360' WHEN {_LATE} = 1 THEN '430' WHEN {_LATE} <= 0 THEN '5current' ELSE '6unknown' END) AS status
@@ -198,7 +198,7 @@ LIQUIDATION_LOSSES_SQL = _losses_sql()
 
 # Loans followed and defaulted for each month on book, each counted anew, and the product over the months so far.
 DEFAULT_RISK_SQL = f"""
-WITH p AS ({_months('loan_seq_no, cur_delinquency, zero_balance_code', update=True)}),
+WITH p AS ({months_sql('loan_seq_no, cur_delinquency, zero_balance_code', update=True)}),
 l AS (SELECT agency_name, min(month) AS f, max(month) AS t, min(month) FILTER (WHERE {sqltext.default_event()}) AS d
   FROM p GROUP BY agency_name, loan_seq_no),
 k AS (SELECT agency_name, CAST(f // 12 AS INTEGER) AS year, coalesce(d, t) - f AS followed, d IS NOT NULL AS bad FROM l),

@@ -16,12 +16,12 @@ def parquet_stream(spark: SparkSession, landing_dir: str, schema, files_per_batc
 
 
 def performance_stream(spark: SparkSession, landing_dirs: dict[str, str], files_per_batch: int = 1) -> DataFrame:
-    """Both agencies' performance rows as one tagged stream (the columns the default rule needs)."""
+    """Both agencies' performance rows as one tagged stream (id, month and status columns)."""
     parts = []
     for agency, path in landing_dirs.items():
         layout = L.FEEDS[L.PERFORMANCE_FEEDS[agency]][1]
         stream = parquet_stream(spark, path, L.string_schema(layout), files_per_batch)
-        parts.append(stream.select(F.lit(agency).alias("agency_name"), "loan_seq_no",
+        parts.append(stream.select(F.lit(agency).alias("agency_name"), "loan_seq_no", "report_period",
                                    "cur_delinquency", "zero_balance_code"))
     out = parts[0]
     for p in parts[1:]:
