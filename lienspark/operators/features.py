@@ -51,10 +51,6 @@ def fit_encoding(train: DataFrame, categorical: Sequence[str] = tuple(L.CATEGORI
     return Pipeline(stages=encoding_stages(categorical, numeric)).fit(train)
 
 
-def drop_encoding_columns(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.endswith("__index") or c.endswith("__onehot")])
-
-
 def encoded_array(df: DataFrame) -> DataFrame:
     """Replace the ``features`` vector by an array of doubles."""
     return df.withColumn("features", vector_to_array("features"))

@@ -8,8 +8,6 @@ feed's codes with whole-column expressions (one projection, no shuffle), and
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +25,6 @@ from lienspark.functions import (
 )
 
 
-def tag_source(df: DataFrame, agency_name: str) -> DataFrame:
-    """Add the constant column ``agency_name``."""
-    return df.withColumn("agency_name", F.lit(agency_name))
-
-
-def recode_values(df: DataFrame, column: str, mapping: Mapping[str, str | None]) -> DataFrame:
-    """Map whole-cell codes of one column; unlisted codes and NULL pass through."""
-    return df.withColumn(column, recode(column, mapping))
-
-
 def originate_year(df: DataFrame, agency_name: str) -> DataFrame:
     """Add ``originate_year``: the year of ``first_payment_date`` in the agency's month format."""
     return df.withColumn(

@@ -22,17 +22,6 @@ from lienspark.functions import uniform
 KEY = ("agency_name", "loan_seq_no")
 
 
-def filter_class(df: DataFrame, value: str, label: str = L.LABEL_COLUMN) -> DataFrame:
-    return df.filter(F.col(label) == F.lit(value))
-
-
-def union_classes(*parts: DataFrame) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def label_counts(df: DataFrame, label: str = L.LABEL_COLUMN) -> tuple[int, int]:
     """(defaults, non-defaults) from one aggregate."""
     row = df.agg(F.count_if(F.col(label) == "Y").alias("y"), F.count_if(F.col(label) == "N").alias("n")).first()

@@ -265,13 +265,13 @@ def train_from_database(spark: SparkSession, url: str, table: str, properties: d
         "train_rows": F.lit(sizes["train"]).cast("long"), "test_rows": F.lit(sizes["test"]).cast("long")})
 
 
-def save_and_reload_model(spark: SparkSession, tables_dir: str, overwrite: bool = False) -> DataFrame:
-    """Fit the forest, save it with its encoding, load it back, and score every training row with both copies."""
+def save_and_reload_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Fit the forest, save it with its encoding in place of any earlier copy, load it back, and score every training row with both."""
     rows = with_label(training_input(spark, tables_dir))
     train, _ = train_test_split(rows)
     model = M.fit_pipeline(train, M.random_forest())
-    path = storage.work_dir(spark, "saved_model")
-    save_model(model, path, overwrite=overwrite)
+    path = storage.work_dir(spark, "saved_model") if path is None else path
+    save_model(model, path, overwrite=True)
     reloaded = load_model(path)
     first = M.scored(model, rows, "probability").select(*rows.columns, F.col("prediction").alias("_first"))
     second = M.scored(reloaded, first, "probability")
