@@ -55,6 +55,14 @@ def loan_months(rows: DataFrame, value: Column, keys: list[str] = KEY) -> DataFr
             .withColumn("history", one_a_month("history")))
 
 
+def monthly(rows: DataFrame, *values: Column) -> DataFrame:
+    """One row for each loan and month, with aggregates over that month's rows.
+
+    A loan's months stay in one partition, so windows over them and joins by loan move nothing again.
+    """
+    return rows.filter("month IS NOT NULL").repartition(*KEY).groupBy(*KEY, "month").agg(*values)
+
+
 def steps(history: str = "history") -> Column:
     """Each entry of a history with the one after it, as structs of ``before`` and ``after``."""
     return F.transform(F.slice(history, 2, F.greatest(F.size(history), F.lit(1))),

@@ -133,6 +133,30 @@ def default_risk_by_months_on_book(spark: SparkSession, tables_dir: str) -> Data
         spark, tables_dir, ["loan_seq_no", "report_period", "cur_delinquency", "zero_balance_code"]))
 
 
+def portfolio_by_month(performance: DataFrame, loans: DataFrame) -> DataFrame:
+    """Number, share and balance of the loans at each delinquency stage, by agency and month.
+
+    ``performance`` holds tagged rows with their ``month``.  A loan's balance is its latest positive one so far, or else
+    the ``original_upb`` of its record in ``loans``, or else 0.
+    """
+    original = loans.groupBy(*H.KEY).agg(F.max(read_double("original_upb")).alias("original"))
+    months = H.monthly(performance.select(*H.KEY, "month", H.delinquency_status().alias("status"), H.positive_balance().alias("balance")),
+                       F.min("status").alias("status"), F.max("balance").alias("balance"))
+    so_far = Window.partitionBy(*H.KEY).orderBy("month")
+    placed = months.withColumn("balance", F.last("balance", ignorenulls=True).over(so_far)).join(original, H.KEY, "left")
+    counts = placed.groupBy("agency_name", "month", "status").agg(
+        F.count("*").alias("loans"), F.sum(F.coalesce("balance", "original", F.lit(0.0))).alias("balance"))
+    return counts.select("agency_name", month_start("month").alias("month"), F.get(F.array(*map(F.lit, H.STATUSES)), "status").alias("status"),
+                         "loans", (F.col("loans") / F.sum("loans").over(Window.partitionBy("agency_name", "month"))).alias("share"), "balance")
+
+
+def delinquency_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many loans, and how much money, are current, late, defaulted or paid off in each month."""
+    performance = performance_with_updates(
+        spark, tables_dir, ["loan_seq_no", "report_period", "cur_delinquency", "zero_balance_code", "cur_actual_upb"])
+    return portfolio_by_month(performance, LoanFeeds.from_tables(spark, tables_dir).tagged_loans(["loan_seq_no", "original_upb"]))
+
+
 def months_sql(columns: str, update: bool = False) -> str:
     """Both feeds' rows with a readable month, as months since year 0."""
     fannie = ("CASE WHEN regexp_matches(report_period, '^(0[1-9]|1[0-2])/01/[0-9]{4}$') "
@@ -150,13 +174,15 @@ def months_sql(columns: str, update: bool = False) -> str:
 _LATE = sqltext.integer("cur_delinquency")
 _CODES = sqltext.in_list(L.DEFAULT_ZERO_BALANCE_CODES)
 
-# Moves between the stages of neighbouring months; the stage with the smallest rank holds for a month.
+# A row's stage, after its rank: the smallest holds for a month.
+_STAGE = f"""CASE WHEN zero_balance_code IN ({_CODES}) THEN '0loss'
+  WHEN zero_balance_code IS NOT NULL THEN '1closed' WHEN cur_delinquency = 'R' OR {_LATE} >= 3 THEN '290+'
+  WHEN {_LATE} = 2 THEN '360' WHEN {_LATE} = 1 THEN '430' WHEN {_LATE} <= 0 THEN '5current' ELSE '6unknown' END"""
+
+# Moves between the stages of neighbouring months.
 DELINQUENCY_ROLL_RATES_SQL = f"""
 WITH p AS ({months_sql('loan_seq_no, cur_delinquency, zero_balance_code')}),
-s AS (SELECT agency_name, loan_seq_no, month, min(CASE WHEN zero_balance_code IN ({_CODES}) THEN '0loss'
-  WHEN zero_balance_code IS NOT NULL THEN '1closed' WHEN cur_delinquency = 'R' OR {_LATE} >= 3 THEN '290+'
-  WHEN {_LATE} = 2 THEN '360' WHEN {_LATE} = 1 THEN '430' WHEN {_LATE} <= 0 THEN '5current' ELSE '6unknown' END) AS status
-  FROM p GROUP BY ALL),
+s AS (SELECT agency_name, loan_seq_no, month, min({_STAGE}) AS status FROM p GROUP BY ALL),
 t AS (SELECT a.agency_name, CAST(a.month // 12 AS INTEGER) AS year, substr(a.status, 2) AS from_status,
   substr(b.status, 2) AS to_status, count(*) AS transitions
   FROM s a JOIN s b ON a.agency_name = b.agency_name AND a.loan_seq_no = b.loan_seq_no AND b.month = a.month + 1 GROUP BY ALL)
@@ -208,3 +234,19 @@ c AS (SELECT g.agency_name, g.year, CAST(months_on_book AS INTEGER) AS months_on
   FROM g JOIN k ON k.agency_name = g.agency_name AND k.year = g.year AND k.followed >= months_on_book GROUP BY ALL)
 SELECT *, 1 - product(1 - defaults / at_risk) OVER (PARTITION BY agency_name, year ORDER BY months_on_book) AS default_risk FROM c
 """
+
+# Stages of all loans in each month, with the latest positive balance looked up for each loan and month.
+DELINQUENCY_BY_MONTH_SQL = f"""
+WITH p AS ({months_sql('loan_seq_no, cur_delinquency, zero_balance_code, cur_actual_upb', update=True)}),
+s AS (SELECT agency_name, loan_seq_no, month, min({_STAGE}) AS status FROM p GROUP BY ALL),
+b AS (SELECT agency_name, loan_seq_no, month, max({sqltext.number('cur_actual_upb')}) AS upb FROM p GROUP BY ALL HAVING upb > 0),
+o AS (SELECT agency_name, loan_seq_no, max({sqltext.number('original_upb')}) AS upb
+  FROM (SELECT 'fannie' AS agency_name, loan_seq_no, original_upb FROM fannie_acquisition
+    UNION ALL SELECT 'freddie', loan_seq_no, original_upb FROM freddie_origination) GROUP BY ALL),
+a AS (SELECT s.*, coalesce(b.upb, o.upb, 0) AS upb FROM s
+  ASOF LEFT JOIN b ON s.agency_name = b.agency_name AND s.loan_seq_no = b.loan_seq_no AND s.month >= b.month
+  LEFT JOIN o ON s.agency_name = o.agency_name AND s.loan_seq_no = o.loan_seq_no)
+SELECT agency_name, make_date(month // 12, month % 12 + 1, 1) AS month, substr(status, 2) AS status, count(*) AS loans,
+  count(*) / sum(count(*)) OVER (PARTITION BY agency_name, a.month) AS share, sum(upb) AS balance
+FROM a GROUP BY agency_name, a.month, status
+"""

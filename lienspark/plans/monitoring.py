@@ -110,11 +110,10 @@ def applicant_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                            *drifting_features())
 
 
-def latest_applications(applicants: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The latest application of every applicant whose id is in ``wanted``."""
-    row = F.struct(*[c for c in applicants.columns if c != "applicant_id"])
-    return (applicants.join(wanted.select("applicant_id").distinct(), "applicant_id", "left_semi")
-            .groupBy("applicant_id").agg(F.max_by(row, "submitted_at").alias("row")).select("applicant_id", "row.*"))
+def latest_applications(applicants: DataFrame) -> DataFrame:
+    """The latest application of every applicant; one without a time is the earliest."""
+    row = F.struct("submitted_at", *[c for c in applicants.columns if c not in ("applicant_id", "submitted_at")])
+    return applicants.groupBy("applicant_id").agg(F.max(row).alias("row")).select("applicant_id", "row.*")
 
 
 def backtest(funded: DataFrame, applicants: DataFrame, performance: DataFrame, model) -> DataFrame:
@@ -123,7 +122,7 @@ def backtest(funded: DataFrame, applicants: DataFrame, performance: DataFrame, m
     ``performance`` holds the later performance rows.  An unknown applicant, or one who can't be scored, has no verdict.
     """
     loans = funded.select("loan_seq_no", "applicant_id").distinct()
-    scored = M.scored(model, S.prepare_applicants(latest_applications(applicants, loans)), "probability")
+    scored = M.scored(model, S.prepare_applicants(latest_applications(S.lookup_applicants(applicants, loans))), "probability")
     verdicts = scored.filter(missing_columns(L.SCORING_REQUIRED_NUMERICS).isNull()).select(
         "applicant_id", F.col("score").alias("probability"), F.when(F.col("prediction") == 1, L.VERDICTS[1.0]).otherwise(L.VERDICTS[0.0]).alias("verdict"))
     defaulted = performance.filter(is_default_event()).select("loan_seq_no").distinct().withColumn("_bad", F.lit(True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lienspark import layouts as L
@@ -17,13 +18,16 @@ from lienspark.sources.models import load_model, save_model
 from lienspark.sources.tables import read_table
 
 
+def fit_scoring_model(rows: DataFrame) -> PipelineModel:
+    """The applicant model, fitted on the training side of the training table's ``rows``."""
+    train, _ = train_test_split(with_label(rows))
+    return M.fit_pipeline(train, M.random_forest(), with_agency=False)
+
+
 def train_scoring_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> str:
     """Fit the applicant model (100-tree forest on the 14 features without agency) and save it; returns its folder."""
-    rows = with_label(training_input(spark, tables_dir))
-    train, _ = train_test_split(rows)
-    model = M.fit_pipeline(train, M.random_forest(), with_agency=False)
     path = storage.work_dir(spark, "scoring_model") if path is None else path
-    return save_model(model, path)
+    return save_model(fit_scoring_model(training_input(spark, tables_dir)), path)
 
 
 def prepared_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,7 @@ CASES = [
     (HI.delinquency_roll_rates, HI.DELINQUENCY_ROLL_RATES_SQL),
     (HI.servicer_transfer_report, HI.SERVICER_TRANSFER_REPORT_SQL),
     (HI.liquidation_losses, HI.LIQUIDATION_LOSSES_SQL),
+    (HI.delinquency_by_month, HI.DELINQUENCY_BY_MONTH_SQL),
     (HI.default_risk_by_months_on_book, HI.DEFAULT_RISK_SQL),
     (MO.applicant_drift, MO.APPLICANT_DRIFT_SQL),
     (LB.default_event_rows, LB.DEFAULT_EVENTS_SQL),
