@@ -31,15 +31,27 @@ RESULT = pa.schema([
 ])
 
 
-def sketch(text: bytes) -> np.ndarray:
-    """Sorted 32-bit hashes of the text's shingles that its fingerprint keeps; ASCII case doesn't count."""
-    hashes = (shingle_hashes(word_hashes(text.lower()), SHINGLE_WORDS) >> np.uint64(32)).astype(">u4")
+def _kept(hashes: np.ndarray) -> np.ndarray:
     below = np.unique(hashes[hashes < LIMIT])
     return below if len(below) >= LEAST else np.unique(hashes)[:LEAST]
 
 
+def sketch(text: bytes) -> np.ndarray:
+    """Sorted 32-bit hashes of the text's shingles that its fingerprint keeps; ASCII case doesn't count."""
+    return _kept((shingle_hashes(word_hashes(text.lower()), SHINGLE_WORDS) >> np.uint64(32)).astype(">u4"))
+
+
+def merge(*sketches: np.ndarray) -> np.ndarray:
+    """The sketch of all texts together, from their sketches: the same as from the union of their shingles."""
+    return _kept(np.concatenate(sketches))
+
+
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of the smaller text's shingles that the other has too, 0 to 1; texts without words are alike."""
+    """Share of the smaller text's shingles that the other has too, 0 to 1; texts without words are alike.
+
+    Beside a much longer text, only one in eight of a short text's shingles can be looked up: below about 100 shingles
+    such an estimate is rough, and below ten it may miss a text that is contained whole.
+    """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     # Up to this hash both are complete.

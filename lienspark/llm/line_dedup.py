@@ -108,17 +108,18 @@ def without_repeated_lines(docs: DataFrame, drop_emptied: bool = False, passage_
     Passages are runs of whole lines with ``passage_words`` words or more; shorter ones stay.
 
     A text that only repeats others becomes empty, or goes with ``drop_emptied``; texts that had no words stay.  Where
-    a passage follows itself, one copy stays.  NULL stays NULL.
+    a passage follows itself, one copy stays.  NULL stays NULL, repeated rows count as one document, and an empty table
+    stays empty.
     """
     runs = repeated_runs(docs, passage_words)
     cut = F.arrow_udf(_without_runs, "string")(F.col("docs.text"), F.col("runs._firsts"), F.col("runs._lasts"))
     joined = docs.alias("docs").join(runs.alias("runs"), document_key(docs) == F.col("runs._key"), "left")
     text = F.when(F.col("docs.text").isNotNull(), cut).alias("text")
-    kept = joined.select(*[text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns],
-                         F.col("runs._key").isNotNull().alias("_was_cut"))
+    kept = joined.select(F.struct(*[text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns]).alias("doc"),
+                         F.col("runs._key").isNotNull().alias("was_cut"))
     if drop_emptied:
-        kept = kept.filter(~F.col("_was_cut") | F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]")))
-    return kept.select(*docs.columns)
+        kept = kept.filter(~F.col("was_cut") | F.regexp_like("doc.text", F.lit(r"[^\x20\x09-\x0D]")))
+    return kept.select("doc.*")
 
 
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 #: No source, and no document, is repeated more than so many times.
 MOST_REPEATS = 2.0
-SEED = 17
+#: Seeds tried for each source.
+SEEDS = range(32)
 
 
 def word_count(text: Column) -> Column:
@@ -48,34 +49,52 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
                 F.least(F.lit(most), F.try_divide("target", "source_size")), F.lit(0.0)).alias("rate")))
 
 
-def copies(rate: Column, *key: Column, seed: int = SEED) -> Column:
+def copies(rate: Column, seed: Column, *key: Column) -> Column:
     """Whole repetitions, plus one if the seeded hash of the key falls below the fraction."""
-    chance = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(1 << 40)) / float(1 << 40)
+    chance = F.pmod(F.xxhash64(seed, *key), F.lit(1 << 40)) / float(1 << 40)
     return (F.floor(rate) + F.when(chance < rate - F.floor(rate), 1).otherwise(0)).cast("long")
 
 
+def source_plan(sizes: DataFrame) -> DataFrame:
+    """``source_targets`` of each source, with the ``seed`` that brings it closest to its target.
+
+    ``sizes`` has ``doc_id``, ``source`` and ``size``.  In a source of few documents, a single seed can miss the target by
+    a quarter; all seeds are tried in one pass.
+    """
+    targets = source_targets(sizes)
+    rated = sizes.alias("sizes").join(targets.alias("t"), F.col("sizes.source").eqNullSafe(F.col("t.source")))
+    miss = lambda seed: F.abs(F.sum(F.col("size") * copies(F.col("rate"), F.lit(seed), F.col("doc_id"))) - F.col("target"))
+    return rated.groupBy("t.source", "source_size", "target", "rate").agg(
+        F.array_min(F.array(*[F.struct(miss(seed).alias("miss"), F.lit(seed).alias("seed")) for seed in SEEDS]))["seed"].alias("seed"))
+
+
+def _planned(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, and ``mix`` as :func:`with_source_targets` describes it."""
+    spark = docs.sparkSession
+    sizes, plan = work_dir(spark, "mix-sizes"), work_dir(spark, "mix-plan")
+    docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).write.parquet(sizes)
+    source_plan(spark.read.parquet(sizes)).write.parquet(plan)
+    joined = docs.alias("docs").join(spark.read.parquet(plan).alias("plan"), F.col("docs.source").eqNullSafe(F.col("plan.source")))
+    mix = F.struct(word_count(F.col("docs.text")).alias("size"), F.col("plan.source_size").alias("source_size"),
+                   F.col("plan.target").alias("target"),
+                   copies(F.col("plan.rate"), F.col("plan.seed"), F.col("docs.doc_id")).alias("copies"))
+    return joined.select(F.struct("docs.*").alias("doc"), mix.alias("mix"))
+
+
 def with_source_targets(docs: DataFrame, name: str = "mix") -> DataFrame:
     """``docs`` with one more column, ``name``: a struct of ``size``, ``source_size``, ``target`` and ``copies``.
 
     Sources' targets are stored first: a table of one row for each source, whose measured size then decides how it
-    is joined.  NULL is a source of its own.  Copies of a row share their fate.
+    is joined.  NULL is a source of its own, a NULL text has size 0, and copies of a row share their fate.  An empty
+    table gives an empty result.
     """
-    spark = docs.sparkSession
-    sizes = docs.select("source", word_count(F.col("text")).alias("size"))
-    path = work_dir(spark, "mix-targets")
-    source_targets(sizes).write.parquet(path)
-    targets = spark.read.parquet(path).select(F.struct("*").alias("_target"))
-    joined = docs.alias("docs").join(targets, docs["source"].eqNullSafe(F.col("_target.source")))
-    mix = F.struct(word_count(docs["text"]).alias("size"), F.col("_target.source_size").alias("source_size"),
-                   F.col("_target.target").alias("target"),
-                   copies(F.col("_target.rate"), docs["doc_id"]).alias("copies"))
-    return joined.select("docs.*", mix.alias(name))
+    return _planned(docs).select("doc.*", F.col("mix").alias(name))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as its source's rate says."""
-    planned = with_source_targets(docs, "_mix").filter("_mix.copies > 0")
-    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mix.copies")))).select(*docs.columns)
+    taken = _planned(docs).filter("mix.copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select("doc.*")
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

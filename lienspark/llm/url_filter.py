@@ -74,10 +74,12 @@ def fitting_rule(host: Column, path: Column) -> Column:
 def url_grams(host: Column, path: Column) -> Column:
     """Character n-grams of the marked host and path; those of the path carry a sign of their own."""
     def grams(text: Column, sign: str) -> Column:
+        joined = lambda chars, n: F.transform(F.sequence(F.lit(1), F.size(chars) - n + 1),
+                                              lambda i: F.concat(F.lit(sign), F.array_join(F.slice(chars, i, n), "")))
         sizes = F.array(*map(F.lit, GRAM_SIZES))
-        return F.flatten(F.transform(sizes, lambda n: F.when(F.length(text) >= n, F.transform(
-            F.sequence(F.lit(1), F.length(text) - n + 1),
-            lambda i: F.concat(F.lit(sign), F.substring(text, i, n)))).otherwise(F.array())))
+        # The text is cut into characters once; an array of one array hands them to every n-gram.
+        return F.transform(F.array(F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))), lambda chars: F.flatten(F.transform(
+            sizes, lambda n: F.when(F.size(chars) >= n, joined(chars, n)).otherwise(F.array()))))[0]
 
     return F.concat(grams(F.concat(F.lit("<"), host, F.lit(">")), "h"), grams(F.concat(path, F.lit(">")), "p"))
 

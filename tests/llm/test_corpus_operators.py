@@ -211,6 +211,62 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert mixing.mixed_documents(rows).count() == mixed.agg(F.sum("mix.copies")).first()[0] == mixing.mixed_documents(rows).count()
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(12)
+    rows = spark.createDataFrame([(k, "w " * rng.choice((20, 90, 300)), f"s{k % 20}" if k < 1000 else "large") for k in range(8000)],
+                                 "doc_id long, text string, source string")
+    mixed = mixing.with_source_targets(rows).groupBy("source").agg(
+        F.sum(F.expr("mix.size * mix.copies")).alias("taken"), F.first("mix.target").alias("target"), F.max("mix.copies").alias("most"))
+    assert all(abs(r.taken / r.target - 1) < 0.05 and r.most <= 2 for r in mixed.collect())
+
+
+def test_targets_equal_sharing_out_again_and_again(spark):
+    rng = random.Random(13)
+    sizes = {f"s{k:02}": rng.choice((5, 60, 700, 8000)) for k in range(11)} | {None: 90}
+    rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    weights = {source: (3, 1, 2)[k % 3] for k, source in enumerate(sizes)}
+    left, targets = 1.5 * sum(sizes.values()), {}
+    while True:
+        open_weight = sum(w for source, w in weights.items() if source not in targets)
+        full = {s: 2.0 * sizes[s] for s in sizes if s not in targets and left * weights[s] / open_weight > 2 * sizes[s]}
+        if not full:
+            break
+        targets |= full
+        left -= sum(full.values())
+    targets |= {s: left * weights[s] / open_weight for s in sizes if s not in targets}
+    assert {r.source: r.target for r in mixing.source_targets(rows).collect()} == {s: pytest.approx(t) for s, t in targets.items()}
+
+
+def test_merged_sketches_equal_the_sketch_of_all_shingles():
+    rng = random.Random(14)
+    for sizes in ((3, 4), (40, 900), (2000, 3000), (1, 5000), (0, 20)):
+        texts = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(size)).encode() for size in sizes]
+        shingles = np.concatenate([fingerprints.shingle_hashes(fingerprints.word_hashes(t), 5) for t in texts])
+        hashes = np.unique(shingles >> np.uint64(32))
+        below = hashes[hashes < fingerprints.LIMIT]
+        expected = below if len(below) >= fingerprints.LEAST else hashes[: fingerprints.LEAST]
+        assert fingerprints.merge(*map(fingerprints.sketch, texts)).tolist() == expected.tolist()
+
+
+def test_clashing_columns_stay_as_they_are(spark, docs):
+    names = ["_key", "_mix", "_copy", "_target", "_was_cut", "key", "doc", "mix", "plan", "seed", "rate", "runs", "size"]
+    wide = docs.select("*", *[F.lit(name).alias(name) for name in names])
+    for stage in (corpus_pipeline.cut_repeated_lines, corpus_pipeline.keep_one_of_each_group, corpus_pipeline.mix_sources):
+        kept = stage(spark, wide, "")
+        assert kept.columns == wide.columns and list(kept.select(names).distinct().first()) == names
+
+
+def test_the_whole_pipeline(spark, folder):
+    text = {k: t or "" for k, t in enumerate(texts())}
+    rows = corpus_pipeline.run(spark, folder).collect()
+    kept = {r.doc_id for r in rows}
+    first = len(text) - 5
+    assert kept <= set(text) and not kept & {first + 3, first + 4}  # whole copies of a passage are gone
+    assert all(r.ids_sha256 == hashlib.sha256(r.ids).hexdigest() and len(r.ids) == 4 * r.n_tokens for r in rows)
+    assert all(r.decoded_sha256 == hashlib.sha256(text[r.doc_id].encode()).hexdigest() for r in rows if r.doc_id < first)
+    assert corpus_pipeline.run(spark, f"{folder}/empty").count() == 0
+
+
 def test_license_places_and_labels(spark, tmp_path):
     notes = ["Under the MIT License! Apache License, Version 2.0", "cc-by-nc 4.0, under  the\nmit license", "under the mitt license", None,
              "GNU Lesser General Public License v3", "SPDX-License-Identifier: BSD-3-Clause"]
@@ -282,6 +338,29 @@ def test_urls(spark):
     assert [r.verdict for r in rows[5:]] == ["block", "allow"]
 
 
+def test_long_and_repeated_urls(spark):
+    model = url_filter.fit_url_model(url_filter.labelled_urls(spark))
+    pages = spark.createDataFrame([(k, f"http://long.example.net/{'a/b' * 33_000}") for k in range(4)], "page_id int, url string")
+    rows = url_filter.judge_urls(pages, model).collect()
+    assert len(rows) == 4 and len({(r.verdict, r.block_score) for r in rows}) == 1 and len(rows[0].path) == 99_001
+    assert url_filter.judge_urls(pages.limit(0), model).count() == 0
+
+
+def test_url_grams_equal_slices(spark):
+    host, path = "a.exämple.net", "/x\n\U0001f937y/zz"
+    found = spark.range(1).select(url_filter.url_grams(F.lit(host), F.lit(path)).alias("g")).first().g
+    assert found == [sign + text[k : k + n] for sign, text in (("h", f"<{host}>"), ("p", f"{path}>")) for n in (3, 4, 5)
+                     for k in range(len(text) - n + 1)]
+
+
+def test_urls_of_sites_not_learnt_from(spark):
+    rows = url_filter.labelled_urls(spark).withColumn("site", F.regexp_extract("url", r"://(?:www\.|blog\.|m\.)?(.*\.)?example", 1))
+    held_out = F.pmod(F.crc32("site"), F.lit(3)) == 0
+    judged = url_filter.judge_urls(rows.filter(held_out).selectExpr("label page_id", "url"), url_filter.fit_url_model(rows.filter(~held_out)))
+    right = judged.agg(F.avg(((F.col("block_score") >= 0.5) == (F.col("page_id") == 1)).cast("int"))).first()[0]
+    assert right > 0.7
+
+
 def test_repeated_words():
     rng = random.Random(4)
     for _ in range(300):
