@@ -39,11 +39,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     Documents of one id are told apart by their texts, and of rows that repeat both, one stays.
     """
     share_library(spark)
-    keyed = docs.withColumn("_key", document_key(docs))
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")
-    found = jaccard_join.near_duplicates(keyed.select(place.alias("doc_id"), "text"), SHINGLE_WORDS, SIMILAR)
-    dropped = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id._key")
-    return keyed.dropDuplicates(["_key"]).join(dropped, "_key", "left_anti").select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("doc"), document_key(docs).alias("key"))
+    place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("doc_id"), "key")
+    found = jaccard_join.near_duplicates(keyed.select(place.alias("doc_id"), "doc.text"), SHINGLE_WORDS, SIMILAR)
+    dropped = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id.key")
+    return keyed.dropDuplicates(["key"]).join(dropped, "key", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
