@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lienspark.llm.texts import ROWS_AT_ONCE, iter_bytes, read_documents
+from lienspark.llm.texts import ROWS_AT_ONCE, iter_bytes, read_documents, release_memory
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -227,6 +227,7 @@ def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
                 tokens = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
                           pa.array(map(codec.decode, ids), pa.string())]
                 yield pa.RecordBatch.from_arrays([*map(rows.column, others), *tokens], [*others, "n_tokens", "ids", "decoded"])
+            release_memory()
 
     kept = StructType([docs.schema[c] for c in others])
     return docs.mapInArrow(encoded, kept.add("n_tokens", "long").add("ids", "binary").add("decoded", "string"))

@@ -60,11 +60,22 @@ def most_frequent(counts: DataFrame, limit: int, column: str = "times") -> tuple
 
 
 def iter_bytes(texts: pa.Array) -> Iterator[bytes]:
-    """The texts of one Arrow batch as UTF-8; NULL counts as an empty text."""
+    """The texts of one Arrow batch as UTF-8; NULL counts as an empty text.
+
+    Spark keeps Python workers for later stages, so after a whole batch they return the memory that they no longer use.
+    """
     data = texts.cast(pa.large_binary())
     for start in range(0, len(data), ROWS_AT_ONCE):
         for text in data.slice(start, ROWS_AT_ONCE).to_pylist():
             yield text or b""
+    if len(data) > ROWS_AT_ONCE:
+        release_memory()
+
+
+def release_memory() -> None:
+    """Return memory that Arrow and numpy have freed to the system."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def byte_set(members: bytes) -> np.ndarray:
