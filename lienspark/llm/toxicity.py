@@ -9,7 +9,7 @@ the document's score, and words that reach one half are its offending spans.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,12 @@ MOST_TOXIC, MOST_CLEAN = 1_000, 3_000
 BUCKETS = 1 << 22
 #: Besides the whole word, its first bytes.
 BEGINNINGS = (4, 5, 6)
-#: The field spans stretches of so many words; a text is tagged stretch by stretch.
+#: Texts are laid out in stretches of so many words, worked on side by side; messages pass from each to the next.
 STRETCH = 32
 #: How much likelier the labels must be, as a logarithm, if a feature marks toxic documents than if it doesn't.
 EVIDENCE = 14.0
 ROUNDS, STEP, SHRINK = 25, 0.7, 1e-5
-#: Stretches worked on at a time while fitting.
+#: Stretches worked on at a time while fitting, or a whole text if that has more.
 LOT = 8192
 
 _GAPS = ~byte_set(bytes(b for b in range(256) if b >= 128 or chr(b).isalnum()))
@@ -53,33 +53,66 @@ def token_features(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _in_stretches(values: np.ndarray, fill: float) -> np.ndarray:
-    """Values of one text's words as columns of STRETCH words each."""
-    padded = np.full(-(-len(values) // STRETCH) * STRETCH, fill, values.dtype)
+    """Values of one text's words as columns of STRETCH words each; at least one ``fill`` marks the text's end."""
+    padded = np.full((len(values) // STRETCH + 1) * STRETCH, fill, values.dtype)
     padded[: len(values)] = values
     return padded.reshape(-1, STRETCH).T
 
 
-def _messages(scores: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Odds factors of the toxic tag, and normalised forward and backward messages, for columns of scores."""
+def _opening(columns: list[np.ndarray]) -> np.ndarray:
+    """Which of the texts' stretches, laid side by side, open a text."""
+    opens = np.zeros(sum(c.shape[1] for c in columns), bool)
+    opens[np.cumsum([0, *[c.shape[1] for c in columns[:-1]]])] = True
+    return opens
+
+
+def _between(passed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward messages that enter each stretch and backward ones that come from the next, by what each passes on."""
+    rows, entering, returning = passed.reshape(4, -1).T.tolist(), [], []
+    clean = toxic = 0.5
+    for a, b, c, d in rows:
+        entering.append((clean, toxic))
+        clean, toxic = clean * a + toxic * c, clean * b + toxic * d
+        clean, toxic = clean / (clean + toxic), toxic / (clean + toxic)
+    clean = toxic = 0.5
+    for a, b, c, d in reversed(rows):
+        returning.append((clean, toxic))
+        clean, toxic = a * clean + b * toxic, c * clean + d * toxic
+        clean, toxic = clean / (clean + toxic), toxic / (clean + toxic)
+    return np.array(entering).T, np.array(returning[::-1]).T
+
+
+def _messages(scores: np.ndarray, steps: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Odds factors of the toxic tag, normalised forward and backward messages, and the forward ones of the words before.
+
+    Scores come in columns, a stretch each; messages run over all stretches of a text.
+    """
     odds, move = np.exp(np.clip(scores, -30, 30)), np.exp(steps)
-    forward, backward = np.empty((2, *odds.shape)), np.ones((2, *odds.shape))
-    forward[0, 0], forward[1, 0] = 1.0, odds[0]
+    # From either tag before the stretch to either tag of each word; a text's first word follows nothing.
+    paths = np.empty((2, 2, *odds.shape))
+    paths[:, :, 0] = np.where(opens, 1.0, move[:, :, None])
     for t in range(len(odds)):
         if t:
-            forward[0, t] = forward[0, t - 1] * move[0, 0] + forward[1, t - 1] * move[1, 0]
-            forward[1, t] = (forward[0, t - 1] * move[0, 1] + forward[1, t - 1] * move[1, 1]) * odds[t]
-        forward[:, t] /= forward[0, t] + forward[1, t]
+            paths[:, 0, t] = paths[:, 0, t - 1] * move[0, 0] + paths[:, 1, t - 1] * move[1, 0]
+            paths[:, 1, t] = paths[:, 0, t - 1] * move[0, 1] + paths[:, 1, t - 1] * move[1, 1]
+        paths[:, 1, t] *= odds[t]
+        paths[:, :, t] /= paths[:, :, t].sum((0, 1))
+    entering, returning = _between(paths[:, :, -1])
+    forward = paths[0] * entering[0] + paths[1] * entering[1]
+    forward /= forward.sum(0)
+    backward = np.empty_like(forward)
+    backward[:, -1] = returning
     for t in range(len(odds) - 2, -1, -1):
         clean, toxic = backward[0, t + 1], backward[1, t + 1] * odds[t + 1]
         backward[0, t] = move[0, 0] * clean + move[0, 1] * toxic
         backward[1, t] = move[1, 0] * clean + move[1, 1] * toxic
         backward[:, t] /= backward[0, t] + backward[1, t]
-    return odds, forward, backward
+    return odds, forward, backward, np.concatenate([entering[:, None], forward[:, :-1]], 1)
 
 
-def marginals(scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Chance of the toxic tag for each word, from columns of scores."""
-    _, forward, backward = _messages(scores, steps)
+def marginals(scores: np.ndarray, steps: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """Chance of the toxic tag for each word, from columns of scores; ``opens`` marks those that open a text."""
+    _, forward, backward, _ = _messages(scores, steps, opens)
     both = forward * backward
     return both[1] / (both[0] + both[1])
 
@@ -112,23 +145,28 @@ def fit_field(texts: list[bytes], toxic: np.ndarray) -> TokenField:
     if not any(t.any() for t in tags):
         return field
     # Bucket 0 fills the last stretch of a text; it is left without weight.
-    columns = np.stack([np.hstack([_in_stretches(f[k], 0) for f in features if f.size]) for k in range(1 + len(BEGINNINGS))])
-    truth = np.hstack([_in_stretches(t.astype(float), 0.0) for t in tags if t.size])
+    columns = np.stack([np.hstack([_in_stretches(f[k], 0) for f in features]) for k in range(1 + len(BEGINNINGS))])
+    by_text = [_in_stretches(t.astype(float), 0.0) for t in tags]
+    truth, opens = np.hstack(by_text), _opening(by_text)
+    first = np.flatnonzero(opens)
+    cuts = [*first[np.unique(np.searchsorted(first, np.arange(0, first[-1] + 1, LOT)))], len(opens)]
     squares, bias_square, step_squares = np.full(BUCKETS, 1e-8, np.float32), 1e-8, np.full((2, 2), 1e-8)
     for _ in range(ROUNDS):
         slope, bias_slope, step_slope = -SHRINK * field.weights, 0.0, np.zeros((2, 2))
-        for start in range(0, truth.shape[1], LOT):
-            lot, tags_of_lot = columns[:, :, start : start + LOT], truth[:, start : start + LOT]
-            odds, forward, backward = _messages(field.weights[lot].sum(0) + field.bias, field.steps)
+        for start, end in pairwise(cuts):
+            lot, tags_of_lot = columns[:, :, start:end], truth[:, start:end]
+            odds, forward, backward, before = _messages(field.weights[lot].sum(0) + field.bias, field.steps, opens[start:end])
             both = forward * backward
             miss = tags_of_lot - both[1] / (both[0] + both[1])
             slope += np.bincount(lot.ravel(), np.broadcast_to(miss, lot.shape).ravel(), BUCKETS)
             bias_slope += miss.sum()
             # Pairs of neighbouring tags as they are, less those that the field expects.
-            ahead = backward[:, 1:] * np.stack([np.ones_like(odds[1:]), odds[1:]])
-            pairs = np.exp(field.steps)[:, :, None, None] * forward[:, None, :-1] * ahead
-            seen = np.stack([1 - tags_of_lot, tags_of_lot])
-            step_slope += np.einsum("itn,jtn->ij", seen[:, :-1], seen[:, 1:]) - (pairs / pairs.sum((0, 1))).sum((2, 3))
+            pairs = np.exp(field.steps)[:, :, None, None] * before[:, None] * (backward * np.stack([np.ones_like(odds), odds]))
+            follows = np.ones_like(odds)
+            follows[0] = ~opens[start:end]
+            earlier = np.concatenate([np.roll(tags_of_lot[-1:], 1), tags_of_lot[:-1]])
+            step_slope += (np.einsum("itn,jtn->ij", np.stack([1 - earlier, earlier]) * follows, np.stack([1 - tags_of_lot, tags_of_lot]))
+                           - (pairs / pairs.sum((0, 1)) * follows).sum((2, 3)))
         slope[0] = 0
         squares += slope**2
         field.weights += STEP * slope / np.sqrt(squares)
@@ -143,7 +181,7 @@ def toxic_words(texts: list[bytes], field: TokenField) -> list[tuple[float, list
     """Each text's score, and start and end in code points of its toxic words; 0 for a text without words."""
     words = [token_features(text) for text in texts]
     columns = [_in_stretches(field.weights[f].sum(0) + field.bias, -30.0) for _, _, f in words]
-    chances, result, column = marginals(np.hstack(columns), field.steps).T, [], 0
+    chances, result, column = marginals(np.hstack(columns), field.steps, _opening(columns)).T, [], 0
     for text, (starts, ends, _), own in zip(texts, words, columns):
         chance = chances[column : column + own.shape[1]].ravel()[: len(starts)]
         column += own.shape[1]

@@ -389,3 +389,23 @@ def test_toxic_words_of_unseen_texts():
     found = toxicity.toxic_words([t.encode() for t in unseen], field)
     assert [score >= 0.5 for score, _ in found] == [True] * 20 + [False] * 41
     assert all(unseen[k][slice(*found[k][1][0])].startswith("vileword") for k in range(20))
+
+
+def test_tags_depend_on_the_whole_text():
+    rng = np.random.default_rng(4)
+    steps = np.array([[0.3, -1.0], [-0.5, 2.5]])
+    texts = [rng.normal(0, 1.5, size) for size in (5, 0, 1, 64, 200, 31)]
+    columns = [toxicity._in_stretches(scores, -30.0) for scores in texts]
+    found = toxicity.marginals(np.hstack(columns), steps, toxicity._opening(columns)).T
+    place = 0
+    for scores, own in zip(texts, columns):
+        # One word after another, with the clean end mark as the last.
+        odds = np.stack([np.ones(len(scores) + 1), np.exp(np.append(scores, -30.0))], 1)
+        forward, backward = [odds[0]], [np.ones(2)]
+        for k in range(1, len(odds)):
+            forward.append(forward[-1] @ np.exp(steps) * odds[k])
+            backward.append(np.exp(steps) @ (backward[-1] * odds[-k]))
+        both = np.array(forward) * np.array(backward[::-1])
+        chance = found[place : place + own.shape[1]].ravel()[: len(scores)]
+        assert np.allclose(chance, (both[:, 1] / both.sum(1))[:-1])
+        place += own.shape[1]
