@@ -112,7 +112,9 @@ def without_repeated_lines(docs: DataFrame, drop_emptied: bool = False, passage_
     stays empty.
     """
     runs = repeated_runs(docs, passage_words)
-    cut = F.arrow_udf(_without_runs, "string")(F.col("docs.text"), F.col("runs._firsts"), F.col("runs._lasts"))
+    # Called non-deterministic, it isn't copied into the filter below, where it would run a second time.
+    without_runs = F.arrow_udf(_without_runs, "string").asNondeterministic()
+    cut = without_runs(F.col("docs.text"), F.col("runs._firsts"), F.col("runs._lasts"))
     joined = docs.alias("docs").join(runs.alias("runs"), document_key(docs) == F.col("runs._key"), "left")
     text = F.when(F.col("docs.text").isNotNull(), cut).alias("text")
     kept = joined.select(F.struct(*[text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns]).alias("doc"),
