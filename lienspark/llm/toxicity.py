@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lienspark.llm.texts import ROWS_AT_ONCE, byte_set, iter_bytes, read_documents, span_hashes, word_spans
+from lienspark.llm.texts import ROWS_AT_ONCE, byte_set, iter_bytes, read_documents, release_memory, span_hashes, word_spans
 from lienspark.sources.tables import read_table
 
 #: Labelled documents to learn from, at most, in the order of a hash of their ids.
@@ -123,7 +123,7 @@ def label_tokens(features: list[np.ndarray], toxic: np.ndarray) -> list[np.ndarr
     A feature counts once for each word that it follows, so a passage that many documents share is one witness.
     """
     words = [np.array([f[0].size for f, y in zip(features, toxic) if y == label]).sum() for label in (0, 1)]
-    seen = np.zeros((2, BUCKETS))
+    seen = np.zeros((2, BUCKETS), np.int32)
     for label in (0, 1):
         own = [f for f, y in zip(features, toxic) if y == label and f.size]
         for kind in range(1 + len(BEGINNINGS)):
@@ -131,9 +131,11 @@ def label_tokens(features: list[np.ndarray], toxic: np.ndarray) -> list[np.ndarr
             if pairs:
                 seen[label] += np.bincount(np.unique(np.concatenate(pairs)) // BUCKETS, minlength=BUCKETS)
     base = np.clip(words[1] / max(sum(words), 1), 1e-9, 1 - 1e-9)
-    share = np.clip(seen[1] / np.maximum(seen.sum(0), 1), 1e-9, 1 - 1e-9)
+    marks, able = np.zeros(BUCKETS, bool), np.flatnonzero(seen[1])
+    seen = seen[:, able]
+    share = np.clip(seen[1] / seen.sum(0), 1e-9, 1 - 1e-9)
     evidence = seen[1] * np.log(share / base) + seen[0] * np.log((1 - share) / (1 - base))
-    marks = (share >= 0.8) & (evidence >= EVIDENCE)
+    marks[able] = (share >= 0.8) & (evidence >= EVIDENCE)
     return [marks[found].any(0) & bool(label) for found, label in zip(features, toxic)]
 
 
@@ -146,19 +148,25 @@ def fit_field(texts: list[bytes], toxic: np.ndarray) -> TokenField:
         return field
     # Bucket 0 fills the last stretch of a text; it is left without weight.
     columns = np.stack([np.hstack([_in_stretches(f[k], 0) for f in features]) for k in range(1 + len(BEGINNINGS))])
+    # Only the buckets that occur take part in fitting, numbered anew.
+    occurs = np.zeros(BUCKETS, bool)
+    occurs[columns] = True
+    columns = (np.cumsum(occurs, dtype=np.int32) - 1)[columns]
+    size = int(occurs.sum())
+    weights = np.zeros(size, np.float32)
     by_text = [_in_stretches(t.astype(float), 0.0) for t in tags]
     truth, opens = np.hstack(by_text), _opening(by_text)
     first = np.flatnonzero(opens)
     cuts = [*first[np.unique(np.searchsorted(first, np.arange(0, first[-1] + 1, LOT)))], len(opens)]
-    squares, bias_square, step_squares = np.full(BUCKETS, 1e-8, np.float32), 1e-8, np.full((2, 2), 1e-8)
+    squares, bias_square, step_squares = np.full(size, 1e-8, np.float32), 1e-8, np.full((2, 2), 1e-8)
     for _ in range(ROUNDS):
-        slope, bias_slope, step_slope = -SHRINK * field.weights, 0.0, np.zeros((2, 2))
+        slope, bias_slope, step_slope = -SHRINK * weights, 0.0, np.zeros((2, 2))
         for start, end in pairwise(cuts):
             lot, tags_of_lot = columns[:, :, start:end], truth[:, start:end]
-            odds, forward, backward, before = _messages(field.weights[lot].sum(0) + field.bias, field.steps, opens[start:end])
+            odds, forward, backward, before = _messages(weights[lot].sum(0) + field.bias, field.steps, opens[start:end])
             both = forward * backward
             miss = tags_of_lot - both[1] / (both[0] + both[1])
-            slope += np.bincount(lot.ravel(), np.broadcast_to(miss, lot.shape).ravel(), BUCKETS)
+            slope += np.bincount(lot.ravel(), np.broadcast_to(miss, lot.shape).ravel(), size)
             bias_slope += miss.sum()
             # Pairs of neighbouring tags as they are, less those that the field expects.
             pairs = np.exp(field.steps)[:, :, None, None] * before[:, None] * (backward * np.stack([np.ones_like(odds), odds]))
@@ -169,11 +177,12 @@ def fit_field(texts: list[bytes], toxic: np.ndarray) -> TokenField:
                            - (pairs / pairs.sum((0, 1)) * follows).sum((2, 3)))
         slope[0] = 0
         squares += slope**2
-        field.weights += STEP * slope / np.sqrt(squares)
+        weights += STEP * slope / np.sqrt(squares)
         bias_square += bias_slope**2
         field.bias += STEP * bias_slope / np.sqrt(bias_square)
         step_squares += step_slope**2
         field.steps += STEP * step_slope / np.sqrt(step_squares)
+    field.weights[occurs] = weights
     return field
 
 
@@ -204,7 +213,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> TokenField:
     # The sample's size is fixed, so every task can hold its ids.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect()
     rows.sort(key=lambda row: (row["doc_id"], row["text"] or ""))
-    return fit_field([(row["text"] or "").encode() for row in rows], np.array([row["toxic"] for row in rows], float))
+    texts, toxic = [(row["text"] or "").encode() for row in rows], np.array([row["toxic"] for row in rows], float)
+    del rows
+    field = fit_field(texts, toxic)
+    release_memory()
+    return field
 
 
 def toxicity_of(spark: SparkSession, text: Column, field: TokenField) -> Column:
