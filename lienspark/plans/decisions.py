@@ -29,6 +29,11 @@ from lienspark.sources.tables import read_table
 USUAL_CUTOFF = 50
 
 
+def by_score(scored: DataFrame) -> DataFrame:
+    """Number of ``rows`` for each side, label and score, so that each score is worked out once and not for every cut-off."""
+    return scored.groupBy("side", "label", "score").agg(F.count("*").alias("rows"))
+
+
 def cutoff_counts(scored: DataFrame) -> dict[str, list[tuple]]:
     """For each ``side``, one tuple of tp, fp, fn, tn and f1 for each cut-off from 0 to 99 percent.
 
@@ -38,7 +43,7 @@ def cutoff_counts(scored: DataFrame) -> dict[str, list[tuple]]:
     cutoffs = F.array(*[F.lit(percent / 100) for percent in range(100)])
     exceeded = F.size(F.filter(cutoffs, lambda c: F.col("score") > c)).alias("exceeded")
     counts = {}
-    for side, label, above, rows in scored.groupBy("side", "label", exceeded).count().collect():
+    for side, label, above, rows in by_score(scored).groupBy("side", "label", exceeded).agg(F.sum("rows")).collect():
         counts.setdefault(side, {})[label, above] = rows
     found = {}
     for side, rows in counts.items():

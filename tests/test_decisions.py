@@ -29,6 +29,21 @@ def test_cutoffs_equal_counting_every_row(spark):
             assert f1 == pytest.approx(2 * tp / (2 * tp + fp + fn))
 
 
+def test_scores_are_worked_out_once_for_all_cutoffs(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(k):
+        calls.add(1)
+        return k / 10
+
+    rows = spark.range(10).select(F.lit("test").alias("side"), F.lit(1.0).alias("label"), score("id").alias("score"))
+    assert decisions.by_score(rows).select(F.sum("rows")).first()[0] == calls.value == 10
+    plain = rows.withColumn("score", F.hypot("score", F.lit(0.0)))
+    counted = decisions.by_score(plain).select(F.filter(F.array(F.lit(0.5)), lambda c: F.col("score") > c).alias("above"))
+    assert "lambdafunction((score#" in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_best_cutoff_takes_the_lowest_of_equals():
     assert decisions.best_cutoff([(3, 4, 0, 0, 0.6), (3, 1, 0, 3, 0.8), (3, 1, 0, 3, 0.8)]) == 1
     assert decisions.best_cutoff([(0, 4, 0, 0, 0.0)] * 100) == decisions.best_cutoff([]) == 50
