@@ -15,6 +15,9 @@ from lienspark.functions import month_number, read_double, read_int
 
 KEY = ["agency_name", "loan_seq_no"]
 
+#: Performance rows that one task sorts at most, about.
+PARTITION_ROWS = 300_000
+
 #: Delinquency stages; if a loan's rows for a month differ, the first of these holds.
 STATUSES = ["loss", "closed", "90+", "60", "30", "current", "unknown"]
 
@@ -55,12 +58,15 @@ def loan_months(rows: DataFrame, value: Column, keys: list[str] = KEY) -> DataFr
             .withColumn("history", one_a_month("history")))
 
 
-def monthly(rows: DataFrame, *values: Column) -> DataFrame:
+def monthly(rows: DataFrame, *values: Column, partition_rows: int = PARTITION_ROWS) -> DataFrame:
     """One row for each loan and month, with aggregates over that month's rows.
 
-    A loan's months stay in one partition, so windows over them and joins by loan move nothing again.
+    A loan's months stay in one partition, so windows over them and joins by loan move nothing again.  There are as many
+    partitions as the session uses, or more for many rows, so that none grows with the input.
     """
-    return rows.filter("month IS NOT NULL").repartition(*KEY).groupBy(*KEY, "month").agg(*values)
+    partitions = -(-rows.count() // partition_rows)
+    more = [partitions] if partitions > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return rows.filter("month IS NOT NULL").repartition(*more, *KEY).groupBy(*KEY, "month").agg(*values)
 
 
 def steps(history: str = "history") -> Column:

@@ -65,3 +65,11 @@ def test_default_risk_lets_paid_off_loans_leave(spark):
         expected[k] = (at_risk, defaults, round(1 - risk, 12))
     got = histories.default_risk(performance(spark, rows + rows[:9])).collect()
     assert {r.months_on_book: (r.at_risk, r.defaults, round(r.default_risk, 12)) for r in got} == expected
+
+
+def test_more_rows_get_more_partitions(spark):
+    rows = spark.range(3000).selectExpr("if(id % 2 = 0, 'fannie', 'freddie') agency_name", "string(id) loan_seq_no", "int(id % 7) month")
+    session = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    months = H.monthly(rows, F.count("*").alias("rows"), partition_rows=3000 // (3 * session))
+    assert months.rdd.getNumPartitions() >= 3 * session
+    assert months.count() == 3000
