@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lienspark import layouts as L
-from lienspark.functions import month_start, read_double
+from lienspark.functions import month_number, month_start, read_double
 from lienspark.operators import history as H
 from lienspark.operators.labels import is_default_event
 from lienspark.plans import sqltext
@@ -71,18 +71,19 @@ def servicer_transfer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def liquidations(performance: DataFrame, agency: str) -> DataFrame:
     """Distinct rows of one agency's feed that end a loan with a loss: ``year``, ``balance`` and ``loss``.
 
-    The balance is the loan's latest positive one up to that month.  Each loan's balances and its liquidation rows meet
-    in one aggregation, so no month is paired with another.
+    The balance is the loan's latest positive one up to that month.  Only liquidated loans' balances are brought
+    together, once for each loan, so no month is paired with another.
     """
-    rows = performance.withColumn("agency_name", F.lit(agency)).withColumn("month", H.report_month()).filter("month IS NOT NULL")
-    ends = F.when(F.col("zero_balance_code").isin(L.DEFAULT_ZERO_BALANCE_CODES), F.struct("month", *performance.columns))
-    balance = H.positive_balance()
-    # Negative, so that the greatest of a month comes first.
-    loans = rows.groupBy("loan_seq_no").agg(
-        H.in_order(F.when(balance.isNotNull(), F.struct("month", (-balance).alias("value")))).alias("balances"),
-        F.collect_set(ends).alias("ends")).filter(F.size("ends") > 0)
-    found = (loans.withColumn("balances", H.one_a_month("balances")).select("balances", F.explode("ends").alias("row"))
-             .select((-H.latest_until(F.col("balances"), F.col("row.month"))).alias("balance"), "row.*"))
+    month, balance = month_number("report_period", L.REPORT_PERIOD_FORMAT[agency]), H.positive_balance()
+    ends = (performance.filter(F.col("zero_balance_code").isin(L.DEFAULT_ZERO_BALANCE_CODES))
+            .withColumn("month", month).filter("month IS NOT NULL").distinct())
+    same_loan = F.col("loan_seq_no").eqNullSafe(F.col("loan"))
+    of_ended = performance.join(ends.select(F.col("loan_seq_no").alias("loan")), same_loan, "left_semi")
+    # Negative, so that the greatest of a month comes first.  Only rows that are left get their texts read.
+    known = F.when(month.isNotNull() & balance.isNotNull(), F.struct(month.alias("month"), (-balance).alias("value")))
+    balances = of_ended.groupBy(F.col("loan_seq_no").alias("loan")).agg(H.in_order(known).alias("balances")).withColumn(
+        "balances", H.one_a_month("balances"))
+    found = ends.join(balances, same_loan, "left").withColumn("balance", -H.latest_until(F.col("balances"), F.col("month")))
     if agency == L.FREDDIE:
         loss = read_double("actual_loss")
     else:

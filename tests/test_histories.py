@@ -73,3 +73,10 @@ def test_more_rows_get_more_partitions(spark):
     months = H.monthly(rows, F.count("*").alias("rows"), partition_rows=3000 // (3 * session))
     assert months.rdd.getNumPartitions() >= 3 * session
     assert months.count() == 3000
+
+
+def test_balances_are_gathered_for_liquidated_loans_only(spark):
+    found = histories.liquidations(performance(spark, ROWS).drop("agency_name", "month").withColumns(
+        {c: F.lit(None).cast("string") for c in histories.FANNIE_COSTS + histories.FANNIE_PROCEEDS}), "fannie")
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.year, r.balance) for r in found.collect()) == [(2010, 99.0)]
