@@ -24,6 +24,9 @@ from lienspark.operators.features import encoding_stages, feature_names
 # Search grid of the tuned forest.
 FOREST_GRID = {"maxDepth": [2, 5, 10], "maxBins": [5, 10, 20], "numTrees": [5, 20, 50]}
 
+#: Training rows that a task keeps in memory at most, about.
+PARTITION_ROWS = 50_000
+
 
 def categorical_features(with_agency: bool = True) -> list[str]:
     return list(L.CATEGORICAL_FEATURES) if with_agency else list(L.APPLICANT_CATEGORICAL_FEATURES)
@@ -47,11 +50,20 @@ def logistic_regression() -> LogisticRegression:
     return LogisticRegression(labelCol="label", featuresCol="features")
 
 
+def spread(train: DataFrame, most: int = PARTITION_ROWS) -> DataFrame:
+    """Deal training rows to more partitions if there are more than ``most`` in each on average.
+
+    Classifiers keep rows in memory in a form many times larger than in a file, so file sizes don't tell how to cut them.
+    """
+    partitions = -(-train.count() // most)
+    return train.repartition(partitions) if partitions > train.rdd.getNumPartitions() else train
+
+
 def fit_pipeline(train: DataFrame, classifier, with_agency: bool = True,
                  numeric: Sequence[str] = tuple(L.NUMERIC_FEATURES)) -> PipelineModel:
     """Fit encoding + classifier on the training rows (which carry ``label``)."""
-    stages = encoding_stages(categorical_features(with_agency), numeric) + [classifier]
-    return Pipeline(stages=stages).fit(train)
+    encoding = Pipeline(stages=encoding_stages(categorical_features(with_agency), numeric)).fit(train)
+    return PipelineModel(stages=[*encoding.stages, classifier.fit(encoding.transform(spread(train)))])
 
 
 def scored(model: PipelineModel, df: DataFrame, kind: str) -> DataFrame:

@@ -94,3 +94,10 @@ def test_lookup_ignores_null_and_repeated_requests(spark):
     apps = spark.createDataFrame([("A",), ("A",), ("B",), ("c",)], "applicant_id string")
     reqs = spark.createDataFrame([("A",), ("A",), (None,), ("C",), ("Z",)], "applicant_id string")
     assert sorted(r.applicant_id for r in S.lookup_applicants(apps, reqs).collect()) == ["A", "A"]
+
+
+def test_training_rows_are_dealt_out_by_their_number(spark):
+    sizes = lambda rows: [len(part) for part in rows.rdd.glom().collect()]
+    few = spark.range(0, 1000, 1, 1)
+    assert sizes(M.spread(few)) == [1000]
+    assert len(dealt := sizes(M.spread(few, most=100))) == 10 and max(dealt) <= 110
