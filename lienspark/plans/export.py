@@ -67,12 +67,13 @@ def train_from_export(spark: SparkSession, export_path: str, seed: int = 42) ->
     numeric.update({c: read_double(c) for c in L.DOUBLE_COLUMNS})
     rows = with_label(drop_incomplete(raw.withColumns(numeric), [c for c in raw.columns if c != "loan_seq_no"]))
     row = F.md5(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in raw.columns if c != "loan_seq_no"]))
-    train, test = train_test_split(rows, key=(F.coalesce("loan_seq_no", row),))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    # Both sides come from a kept copy: planned anew for each metric, the parsing of all columns takes gigabytes of the driver.
+    rows = rows.withColumn("_key", F.coalesce("loan_seq_no", row)).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = train_test_split(rows, key=("_key",))
     model = M.fit_pipeline(train, M.random_forest(seed=seed), with_agency=False)
     save_model(model, storage.work_dir(spark, "export_forest"))
     q = model_quality(M.scored(model, test, "probability"), "score")
-    train.unpersist()
+    rows.unpersist()
     return spark.createDataFrame(
         [(q["area_under_roc"], q["area_under_pr"], q["accuracy"], q["f1"], q["weighted_f1"], q["test_rows"])],
         "area_under_roc double, area_under_pr double, accuracy double, f1 double, weighted_f1 double, test_rows bigint")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lienspark import layouts as L
 from lienspark.operators.names import common_names
+from lienspark.plans import export
 from lienspark.plans.companies import match_company_names
 from lienspark.plans.export import export_rows, train_from_export
 from lienspark.plans.feeds import LoanFeeds
@@ -66,3 +67,11 @@ def test_exports_without_loan_ids_can_be_trained_on(spark, sf0001, tmp_path):
     complete = rows.dropna(subset=[c for c in L.EXPORT_COLUMNS if c not in ("loan_seq_no", "originate_year")]).count()
     assert 0.15 * complete < quality.test_rows < 0.45 * complete
     assert quality.area_under_roc == pytest.approx(0.5, abs=0.5)
+
+
+def test_held_out_rows_of_an_export_are_parsed_once(spark, sf0001, tmp_path, monkeypatch):
+    plans, quality = [], export.model_quality
+    monkeypatch.setattr(export, "model_quality", lambda df, score: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), quality(df, score))[1])
+    export_rows(integrate(LoanFeeds.from_tables(spark, sf0001))).select(*L.EXPORT_COLUMNS).write.csv(str(tmp_path / "export"))
+    train_from_export(spark, str(tmp_path / "export"))
+    assert len(plans) == 1 and "InMemoryRelation" in plans[0]
