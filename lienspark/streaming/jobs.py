@@ -27,13 +27,18 @@ def _materialized(spark: SparkSession, path: str, build) -> DataFrame:
     return storage.read_versioned(spark, path)
 
 
+def _files_at_once(spark: SparkSession) -> int:
+    """Files of each feed in a micro-batch: one for each core, so that none is idle while a batch is read."""
+    return max(1, int(spark.sparkContext.defaultParallelism))
+
+
 def stream_default_labels(spark: SparkSession, tables_dir: str, landing_dirs: dict[str, str], base: str,
                           partitions: int | None = None) -> DataFrame:
     """Per-loan default labels from streamed performance rows (landing folder per agency)."""
     feeds = LoanFeeds.from_tables(spark, tables_dir)
     loan_ids = _materialized(spark, f"{base}/loan_ids",
                              lambda: feeds.tagged_loans(["loan_seq_no"]).distinct())
-    labels.run_default_labels(spark, performance_stream(spark, landing_dirs), loan_ids,
+    labels.run_default_labels(spark, performance_stream(spark, landing_dirs, _files_at_once(spark)), loan_ids,
                               f"{base}/table", f"{base}/checkpoint", partitions)
     return labels.current_labels(spark, f"{base}/table")
 
