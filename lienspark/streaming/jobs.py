@@ -51,7 +51,7 @@ def stream_default_rates(spark: SparkSession, tables_dir: str, landing_dirs: dic
         spark, f"{base}/loan_rows",
         lambda: harmonized_loans(feeds).groupBy("agency_name", "loan_seq_no", "originate_year")
                                        .agg(F.count(F.lit(1)).alias("rows")))
-    labels.run_default_rates(spark, performance_stream(spark, landing_dirs), loan_rows,
+    labels.run_default_rates(spark, performance_stream(spark, landing_dirs, _files_at_once(spark)), loan_rows,
                              f"{base}/table", f"{base}/checkpoint", partitions)
     return labels.current_rates(spark, loan_rows, f"{base}/table")
 

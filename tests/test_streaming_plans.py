@@ -8,7 +8,7 @@ from lienspark import layouts as L
 from lienspark.plans.feeds import LoanFeeds
 from lienspark.plans.integrate import integrate
 from lienspark.plans.reports import default_rate_by_agency_year
-from lienspark.streaming import labels, requests
+from lienspark.streaming import jobs, labels, requests
 from lienspark.streaming.sources import parquet_stream, performance_stream
 
 
@@ -123,3 +123,13 @@ def test_labelled_table_is_stored_partitioned(spark, sf0001):
     files = stored.inputFiles()
     assert files and all("/agency_name=" in f and "/originate_year=" in f for f in files)
     assert stored.columns == L.INTEGRATED_COLUMNS
+
+
+def test_a_micro_batch_takes_a_file_for_each_core(spark, sf0001, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    landing = {agency: f"{tmp_path}/{agency}" for agency in L.PERFORMANCE_FEEDS}
+    for agency, table in L.PERFORMANCE_FEEDS.items():
+        spark.read.parquet(f"{sf0001}/{table}.parquet").select(*L.FEEDS[table][1]).repartition(cores).write.parquet(landing[agency])
+    jobs.stream_default_labels(spark, sf0001, landing, f"{tmp_path}/labels", 2)
+    jobs.stream_default_rates(spark, sf0001, landing, f"{tmp_path}/rates", 2)
+    assert [len(list((tmp_path / name / "checkpoint" / "commits").glob("[0-9]*"))) for name in ("labels", "rates")] == [1, 1]
