@@ -9,6 +9,7 @@ from lienspark.operators import scoring as S
 from lienspark.operators.features import category_levels, encoded_array, fit_encoding, with_label
 from lienspark.operators.metrics import curve_areas
 from lienspark.operators.sampling import train_test_split
+from lienspark.plans import modelling
 from lienspark.plans.training_table import training_table_lazy
 from lienspark.sources.models import load_model, save_model
 
@@ -101,3 +102,19 @@ def test_training_rows_are_dealt_out_by_their_number(spark):
     few = spark.range(0, 1000, 1, 1)
     assert sizes(M.spread(few)) == [1000]
     assert len(dealt := sizes(M.spread(few, most=100))) == 10 and max(dealt) <= 110
+
+
+@pytest.mark.parametrize("search", [modelling.train_and_evaluate])
+def test_forest_search_runs_on_few_partitions(spark, sf001, monkeypatch, search):
+    partitions, tune = [], M.tune_forest
+    monkeypatch.setattr(M, "tune_forest", lambda rows, **kw: (partitions.append(rows.rdd.getNumPartitions()), tune(rows, **kw))[1])
+    search(spark, sf001, grid={"maxDepth": [2], "maxBins": [5], "numTrees": [3]})
+    assert partitions == [1]
+
+
+def test_packed_rows_fill_as_few_partitions_as_their_number_needs(spark):
+    sizes = lambda rows: [len(part) for part in rows.rdd.glom().collect()]
+    rows = spark.range(0, 1000, 1, 50)
+    assert sizes(M.packed(rows)) == [1000]
+    assert len(dealt := sizes(M.packed(rows, most=100))) == 10 and sum(dealt) == 1000
+    assert sizes(M.packed(rows.filter("id < 0"))) == [0]
