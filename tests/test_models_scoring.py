@@ -104,7 +104,7 @@ def test_training_rows_are_dealt_out_by_their_number(spark):
     assert len(dealt := sizes(M.spread(few, most=100))) == 10 and max(dealt) <= 110
 
 
-@pytest.mark.parametrize("search", [modelling.train_and_evaluate])
+@pytest.mark.parametrize("search", [modelling.tune_random_forest, modelling.train_and_evaluate])
 def test_forest_search_runs_on_few_partitions(spark, sf001, monkeypatch, search):
     partitions, tune = [], M.tune_forest
     monkeypatch.setattr(M, "tune_forest", lambda rows, **kw: (partitions.append(rows.rdd.getNumPartitions()), tune(rows, **kw))[1])
