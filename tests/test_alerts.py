@@ -2,12 +2,13 @@
 
 import datetime
 import random
+import shutil
 
 from pyspark.sql import functions as F
 
 from lienspark import layouts as L
 from lienspark.streaming.alerts import current_alerts, run_delinquency_alerts
-from lienspark.streaming.sources import performance_stream
+from lienspark.streaming.sources import performance_stream, performance_table_stream, table_stream
 
 
 def deliver(spark, rows, folder, name):
@@ -43,3 +44,24 @@ def test_alerts_do_not_depend_on_batches(spark, tmp_path):
         for k in range(parts):
             deliver(spark, rows[k::parts], tmp_path / name / "in", str(k))
     assert run(spark, str(tmp_path / "one")) == run(spark, str(tmp_path / "many")) != set()
+
+
+def test_tables_stream_from_one_file_or_from_a_folder(spark, tmp_path):
+    rows = [(loan, f"2010{m:02d}", "1") for loan in "abc" for m in (1, 2, 3)]
+    deliver(spark, rows, tmp_path, "freddie_performance.parquet")
+    fannie = spark.createDataFrame([("a", f"{m:02d}/01/2010", "1") for m in (4, 5, 6)], "loan_seq_no string, report_period string, cur_delinquency string")
+    fannie.select(*[F.col(c) if c in fannie.columns else F.lit(None).cast("string").alias(c) for c in L.FANNIE_PERFORMANCE_COLUMNS]).coalesce(1).write.parquet(f"{tmp_path}/made")
+    shutil.copy(next((tmp_path / "made").glob("*.parquet")), tmp_path / "fannie_performance.parquet")
+    run_delinquency_alerts(spark, performance_table_stream(spark, str(tmp_path)), f"{tmp_path}/table", f"{tmp_path}/checkpoint", 2)
+    expected = [("fannie", "a", datetime.date(2010, 6, 1)), *[("freddie", loan, datetime.date(2010, 3, 1)) for loan in "abc"]]
+    assert sorted(current_alerts(spark, f"{tmp_path}/table").collect()) == expected
+
+
+def test_many_small_files_share_a_micro_batch(spark, tmp_path):
+    spark.range(0, 90, 1, 9).write.parquet(f"{tmp_path}/numbers.parquet")
+    for core_bytes, expected in ((1, [10] * 9), (2**20, [90])):
+        sizes = []
+        stream = table_stream(spark, str(tmp_path), "numbers", core_bytes)
+        (stream.writeStream.option("checkpointLocation", f"{tmp_path}/{core_bytes}").trigger(availableNow=True)
+         .foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination())
+        assert sizes == expected
