@@ -9,6 +9,9 @@ from lienspark import layouts as L
 from lienspark.plans.feeds import with_layout
 from lienspark.sources.tables import table_path
 
+#: Columns of a performance table that the streams read.
+STATUS_COLUMNS = ["loan_seq_no", "report_period", "cur_delinquency", "zero_balance_code"]
+
 #: Bytes of a stored table that a micro-batch holds for each core, about.
 CORE_BYTES = 64 * 2**20
 
@@ -33,8 +36,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, core_bytes: in
 
 
 def _tagged(rows: DataFrame, agency: str) -> DataFrame:
-    return rows.select(F.lit(agency).alias("agency_name"), "loan_seq_no", "report_period", "cur_delinquency",
-                       "zero_balance_code")
+    return rows.select(F.lit(agency).alias("agency_name"), *STATUS_COLUMNS)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
